@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.operators import analytics, cleaning, lines, ranking, restaurants, warehouse
+from tiffin.operators import (analytics, baskets, catalog, cleaning, lines, order_log, ranking,
+                              restaurants, segments, warehouse)
 from tiffin.sources.tables import read_table
 
 
@@ -210,3 +211,125 @@ def serving_restaurants(spark: SparkSession, folder: str) -> DataFrame:
     served = lines.star_lines(_t(spark, folder, "fact_order_items"),
                               _t(spark, folder, "fact_orders"), None, ("restaurant_id",))
     return restaurants.serving_restaurants(served, _t(spark, folder, "dim_restaurant"))
+
+
+# ---------------------------------------------------------------------- mining
+
+def build_baskets(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.build_baskets(_t(spark, folder, "fact_order_items"),
+                                 _t(spark, folder, "dim_food_item"))
+
+
+def _all_dish_baskets(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.build_baskets(_t(spark, folder, "fact_order_items"),
+                                 _t(spark, folder, "dim_food_item"), top_n=None)
+
+
+def frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.frequent_itemsets(_all_dish_baskets(spark, folder))
+
+
+def pair_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.pair_rules(build_baskets(spark, folder))
+
+
+def association_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.mine_rules(_all_dish_baskets(spark, folder))
+
+
+def top_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.top_rules(pair_rules(spark, folder))
+
+
+def best_pairings(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.best_pairings(association_rules(spark, folder))
+
+
+# ------------------------------------------------------------------- segments
+
+def rfm_features(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.rfm_features(_t(spark, folder, "fact_orders"))
+
+
+def standardize_rfm(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.standardize_rfm(rfm_features(spark, folder))
+
+
+def cluster_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.cluster_customers(standardize_rfm(spark, folder))
+
+
+def cluster_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    rfm = rfm_features(spark, folder)
+    return segments.cluster_profiles(rfm, segments.cluster_customers(
+        segments.standardize_rfm(rfm)))
+
+
+def label_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.label_segments(cluster_profiles(spark, folder))
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.customer_segments(_t(spark, folder, "fact_orders"),
+                                      _t(spark, folder, "dim_customer"))
+
+
+def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.segment_summary(customer_segments(spark, folder))
+
+
+# ------------------------------------------------------------------ catalogue
+
+def resolve_item_prices(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.resolve_item_prices(_t(spark, folder, "dim_food_item"))
+
+
+def search_items(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.search_items(_t(spark, folder, "dim_food_item"))
+
+
+def filter_diet(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.filter_diet(_t(spark, folder, "dim_food_item"))
+
+
+def filter_mood(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.filter_mood(catalog.filter_diet(_t(spark, folder, "dim_food_item"), "Egg"))
+
+
+def tag_moods(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.tag_moods(_t(spark, folder, "dim_food_item"))
+
+
+# ------------------------------------------------------------------ order log
+
+def explode_item_list(spark: SparkSession, folder: str) -> DataFrame:
+    return order_log.explode_item_list(_t(spark, folder, "order_log"))
+
+
+def sanitize_item_names(spark: SparkSession, folder: str) -> DataFrame:
+    return order_log.sanitize_item_names(
+        explode_item_list(spark, folder), _t(spark, folder, "dish_aliases"),
+        _t(spark, folder, "dim_food_item")).select(
+        "order_id", "item_sequence", "raw_dish_name", "clean_dish_name", "category",
+        "veg_flag", "matched")
+
+
+def dedupe_order_log(spark: SparkSession, folder: str) -> DataFrame:
+    return order_log.dedupe_order_log(_t(spark, folder, "order_log"))
+
+
+def filter_valid_log_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return order_log.filter_valid_log_rows(_t(spark, folder, "order_log"))[0]
+
+
+def extract_time_parts(spark: SparkSession, folder: str) -> DataFrame:
+    return order_log.extract_time_parts(_t(spark, folder, "order_log"))
+
+
+def tag_fasting_eligibility(spark: SparkSession, folder: str) -> DataFrame:
+    valid = order_log.filter_valid_log_rows(_t(spark, folder, "order_log"))[0]
+    return order_log.tag_fasting_eligibility(
+        valid, _t(spark, folder, "dish_aliases"), _t(spark, folder, "dim_food_item"),
+        _t(spark, folder, "seasons")).select(
+        "order_id", "item_sequence", "clean_dish_name", "veg_flag", "order_date",
+        "veg_season_tag", "is_fasting_eligible", "is_veg_order")
