@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.operators import (analytics, baskets, catalog, cleaning, lines, order_log, ranking,
                               restaurants, segments, warehouse)
-from tiffin.sources.tables import read_table
+from tiffin.plans import dashboard, reports
+from tiffin.plans import recommend as recommend_plan
+from tiffin.sources.tables import read_star, read_table
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -333,3 +335,35 @@ def tag_fasting_eligibility(spark: SparkSession, folder: str) -> DataFrame:
         _t(spark, folder, "seasons")).select(
         "order_id", "item_sequence", "clean_dish_name", "veg_flag", "order_date",
         "veg_season_tag", "is_fasting_eligible", "is_veg_order")
+
+
+def reprice_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse.reprice_orders(_t(spark, folder, "fact_orders"))
+
+
+def spread_order_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse.spread_order_dates(_t(spark, folder, "fact_orders"),
+                                        _t(spark, folder, "seasons"))
+
+
+# ------------------------------------------------------------ composed reports
+
+def recommend(spark: SparkSession, folder: str) -> DataFrame:
+    star = read_star(spark, folder)
+    return recommend_plan.recommend(star, recommend_plan.default_pairings(star))
+
+
+def restaurant_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.restaurant_dashboard(read_star(spark, folder))
+
+
+def mining_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.mining_summary(read_star(spark, folder))
+
+
+def mining_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.mining_report(read_star(spark, folder))[0]
+
+
+def dashboard_bundle(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.dashboard_bundle(read_star(spark, folder))
