@@ -7,13 +7,16 @@ parameters. Jobs are lazy: they return a DataFrame and never collect rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.operators import (analytics, baskets, catalog, cleaning, lines, order_log, ranking,
                               restaurants, segments, warehouse)
-from tiffin.plans import dashboard, reports
+from tiffin.plans import dashboard, etl, loads, refresh, reports
 from tiffin.plans import recommend as recommend_plan
-from tiffin.sources.tables import read_star, read_table
+from tiffin.session import checkpoint_dir
+from tiffin.sources.tables import read_raw_inputs, read_star, read_table
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -367,3 +370,52 @@ def mining_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_bundle(spark: SparkSession, folder: str) -> DataFrame:
     return reports.dashboard_bundle(read_star(spark, folder))
+
+
+# ------------------------------------------------------- loads and publishing
+
+def _work_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run's outputs, under the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/tiffin-jobs/{job}/{uuid.uuid4().hex}"
+
+
+def star_etl(spark: SparkSession, folder: str) -> DataFrame:
+    load = etl.star_etl(read_raw_inputs(spark, folder), _work_folder(spark, "star_etl"))
+    if load.error is not None:
+        raise load.error
+    return load.fact_orders()
+
+
+def etl_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return etl.star_etl(read_raw_inputs(spark, folder), _work_folder(spark, "etl_audit")).audit
+
+
+def order_log_etl(spark: SparkSession, folder: str) -> DataFrame:
+    return etl.order_log_etl(_t(spark, folder, "order_log"), _t(spark, folder, "dish_aliases"),
+                             _t(spark, folder, "dim_food_item"), _t(spark, folder, "seasons"),
+                             _work_folder(spark, "order_log_etl")).staged_lines()
+
+
+def load_star_if_empty(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.load_star_if_empty(read_star(spark, folder).as_dict(),
+                                    _work_folder(spark, "load_star_if_empty"))
+
+
+def reload_star(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.reload_star(read_star(spark, folder).as_dict(),
+                             _work_folder(spark, "reload_star"))
+
+
+def append_star(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.append_star(read_star(spark, folder).as_dict(),
+                             _work_folder(spark, "append_star"))
+
+
+def export_star(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.export_star(read_star(spark, folder).as_dict(),
+                             _work_folder(spark, "export_star"))[0]
+
+
+def refresh_analytics(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.refresh_analytics(read_star(spark, folder),
+                                     _work_folder(spark, "refresh_analytics"))
