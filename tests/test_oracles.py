@@ -14,6 +14,9 @@ from tests.oracle import assert_same, duck
 
 SQL_DIRS = sorted(pathlib.Path(__file__).resolve().parents[1].glob("tiffin/**/sql"))
 CASES = sorted((p.stem, p) for d in SQL_DIRS for p in d.glob("*.sql"))
+# Jobs whose result another query's SQL already states.
+ALIASES = {"star_etl": "build_fact_orders"}
+CASES += sorted((job, next(p for n, p in CASES if n == sql)) for job, sql in ALIASES.items())
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
