@@ -23,8 +23,25 @@ from tiffin.sources import schemas
 CORRUPT = "_corrupt_record"
 
 # RFC 4180 style: fields holding commas or quotes are quoted, quotes doubled.
+# Writers put a null as an empty field and an empty string as "".
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
+# Readers turn a quoted empty field into this marker first (Spark would
+# otherwise read it as null like an unquoted empty field), then back into ''.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
+def _reader(spark: SparkSession):
+    return spark.read.options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARK)
+
+
+def restore_empty_strings(df: DataFrame) -> DataFrame:
+    """Map the empty-string marker back to '' in every string column."""
+    return df.select(*[
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, StringType) and f.name != CORRUPT else F.col(f.name)
+        for f in df.schema.fields])
+
 
 def read_csv_with_positions(spark: SparkSession, path: str, schema: StructType,
                             position_col: str = "src_order") -> tuple[DataFrame, DataFrame]:
@@ -35,7 +52,7 @@ def read_csv_with_positions(spark: SparkSession, path: str, schema: StructType,
     records carry the file name, their position and the raw text.
     """
     with_corrupt = StructType(schema.fields + [StructField(CORRUPT, StringType(), True)])
-    raw = (spark.read.options(**CSV_OPTIONS)
+    raw = (_reader(spark)
            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
            .option("enforceSchema", "true")
            .schema(with_corrupt).csv(path)
@@ -44,7 +61,8 @@ def read_csv_with_positions(spark: SparkSession, path: str, schema: StructType,
                    F.monotonically_increasing_id().alias("_in_block")))
     numbered = assign_dense_ids(raw, ["_file", "_block", "_in_block"], position_col)
     columns = [f.name for f in schema.fields]
-    rows = numbered.filter(F.col(CORRUPT).isNull()).select(*columns, position_col)
+    rows = restore_empty_strings(
+        numbered.filter(F.col(CORRUPT).isNull()).select(*columns, position_col))
     quarantine = numbered.filter(F.col(CORRUPT).isNotNull()).select(
         F.col("_file").alias("file_name"), position_col,
         F.col(CORRUPT).alias("raw_record"))
@@ -89,5 +107,5 @@ def export_tables(spark: SparkSession, tables: Mapping[str, DataFrame], out_fold
 
 def read_exported(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one exported table back with its declared schema."""
-    return spark.read.options(**CSV_OPTIONS).schema(schemas.TABLES[name]).csv(
-        f"{folder.rstrip('/')}/{name}")
+    return restore_empty_strings(_reader(spark).schema(schemas.TABLES[name]).csv(
+        f"{folder.rstrip('/')}/{name}"))
