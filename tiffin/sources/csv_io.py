@@ -24,7 +24,9 @@ CORRUPT = "_corrupt_record"
 
 # RFC 4180 style: fields holding commas or quotes are quoted, quotes doubled.
 # Writers put a null as an empty field and an empty string as "".
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+# Spaces around values are data (names differ by stray spaces), so none are trimmed.
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 # Readers turn a quoted empty field into this marker first (Spark would
 # otherwise read it as null like an unquoted empty field), then back into ''.
