@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.rounding import round_even
 from tiffin.operators.lines import distinct_lines
 from tiffin.operators.ranking import top_k
+from tiffin.session import checkpoint_dir
 
 
 def build_baskets(items: DataFrame, dishes: DataFrame, top_n: int | None = 300) -> DataFrame:
@@ -63,21 +65,36 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.01,
 
     Returns ``items`` (sorted), ``basket_count`` and ``support``.
     """
-    n_baskets = baskets.select(F.count(F.lit(1))).scalar()
-    # Mine slightly below the threshold so the float product inside FP-Growth
-    # can never drop a set that meets it exactly; the exact filter follows.
-    loose = max(0.0, float(min_support) * (1 - 1e-9))
-    fp = FPGrowth(itemsCol="items", minSupport=loose, minConfidence=0.0)
-    if num_partitions:
-        fp = fp.setNumPartitions(num_partitions)
-    model = fp.fit(baskets.select("items"))
-    sets = model.freqItemsets.select(F.array_sort("items").alias("items"),
-                                     F.col("freq").alias("basket_count"))
-    if max_len is not None:
-        sets = sets.filter(F.size("items") <= max_len)
-    sets = sets.filter(_at_least(F.col("basket_count"), n_baskets, min_support))
-    return sets.withColumn("support",
-                           F.col("basket_count").cast("double") / n_baskets.cast("double"))
+    return mine_itemsets(baskets, min_support, max_len, num_partitions)[0]
+
+
+def mine_itemsets(baskets: DataFrame, min_support: float = 0.01, max_len: int | None = None,
+                  num_partitions: int | None = None) -> tuple[DataFrame, int]:
+    """Frequent sets (as ``frequent_itemsets``) and the number of baskets N."""
+    checkpoint_dir(baskets.sparkSession)
+    # FP-Growth passes over its input several times: keep the baskets while
+    # mining, then keep the (much smaller) mined sets in the shared checkpoint
+    # folder so later joins read them instead of mining again.
+    items = baskets.select("items").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = items.count()
+        # Mine slightly below the threshold so the float product inside
+        # FP-Growth can never drop a set that meets it exactly; the exact
+        # filter follows.
+        loose = max(0.0, float(min_support) * (1 - 1e-9))
+        fp = FPGrowth(itemsCol="items", minSupport=loose, minConfidence=0.0)
+        if num_partitions:
+            fp = fp.setNumPartitions(num_partitions)
+        sets = fp.fit(items).freqItemsets.select(F.array_sort("items").alias("items"),
+                                                  F.col("freq").alias("basket_count"))
+        if max_len is not None:
+            sets = sets.filter(F.size("items") <= max_len)
+        sets = (sets.filter(_at_least(F.col("basket_count"), F.lit(n), min_support))
+                .withColumn("support", F.col("basket_count").cast("double") / F.lit(float(n)))
+                .checkpoint(eager=True))
+    finally:
+        items.unpersist()
+    return sets, n
 
 
 def _lift(c_union: Column, n: Column, c_left: Column, c_right: Column) -> Column:
@@ -94,8 +111,8 @@ def _wide(count: Column) -> Column:
 def pair_rules(baskets: DataFrame, min_support: float = 0.0001, min_confidence: float = 0.05,
                min_lift: float = 1.05) -> DataFrame:
     """Directed one-dish-to-one-dish rules A -> B meeting all three thresholds."""
-    n = baskets.select(F.count(F.lit(1))).scalar()
-    sets = frequent_itemsets(baskets, min_support, max_len=2)
+    sets, n_baskets = mine_itemsets(baskets, min_support, max_len=2)
+    n = F.lit(n_baskets)
     singles = sets.filter(F.size("items") == 1).select(F.col("items")[0].alias("_dish"),
                                                        F.col("basket_count").alias("_c"))
     pairs = sets.filter(F.size("items") == 2)
@@ -155,9 +172,8 @@ def association_rules(itemsets: DataFrame, n_baskets: Column, min_lift: float =
 def mine_rules(baskets: DataFrame, min_support: float = 0.01, min_lift: float = 1.0,
                max_len: int | None = None) -> DataFrame:
     """Frequent sets then all association rules over the same baskets."""
-    n = baskets.select(F.count(F.lit(1))).scalar()
-    return association_rules(frequent_itemsets(baskets, min_support, max_len), n, min_lift,
-                             max_len)
+    sets, n = mine_itemsets(baskets, min_support, max_len)
+    return association_rules(sets, F.lit(n), min_lift, max_len)
 
 
 def dish_list_text(items: Column) -> Column:
