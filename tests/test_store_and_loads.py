@@ -114,3 +114,29 @@ def test_star_etl_publishes_consistent_tables(spark, sf001, scratch):
                           - F.col("discount_amount") + F.col("delivery_fee")).count() == 0)
     again = etl.star_etl(read_raw_inputs(spark, sf001), f"{scratch}/star")
     assert again.version == 2 and again.fact_orders().count() == orders.count()
+
+
+def test_report_files(spark, sf001, scratch):
+    from tiffin.plans import exports, jobs
+    n = exports.export_sales_report(jobs.sales_report(spark, sf001), f"{scratch}/sales")
+    back = spark.read.option("header", "true").csv(f"{scratch}/sales").collect()
+    assert len(back) == n
+    revenue = [float(r.revenue) for r in back]
+    assert revenue == sorted(revenue, reverse=True)
+    doc = jobs.dashboard_bundle(spark, sf001)
+    assert exports.write_json_document(doc, f"{scratch}/bundle") == 1
+    import glob
+    import json
+    files = [f for f in glob.glob(f"{scratch}/bundle/part-*") if not f.endswith(".crc")]
+    assert len(files) == 1
+    parsed = json.loads(open(files[0]).read())
+    assert len(parsed) == 14 and parsed["kpis"]["total_orders"] > 0
+
+
+def test_retag_publishes_new_dish_table(spark, sf001, scratch):
+    source = read_star(spark, sf001).as_dict()
+    loads.reload_star(source, f"{scratch}/t")
+    tagged = loads.retag_stored_dishes(f"{scratch}/t", spark)
+    eggs = tagged.filter(F.lower("item_name").contains("egg")).collect()
+    assert eggs and all(r.veg_flag == "Egg" for r in eggs)
+    assert tagged.count() == source["dim_food_item"].count()

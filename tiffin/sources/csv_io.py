@@ -61,7 +61,10 @@ def read_csv_with_positions(spark: SparkSession, path: str, schema: StructType,
            .select("*", F.col("_metadata.file_name").alias("_file"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_in_block")))
-    numbered = assign_dense_ids(raw, ["_file", "_block", "_in_block"], position_col)
+    # Row positions come from the scan, so the numbering always goes through
+    # the checkpointed path: counted and numbered rows are the same rows.
+    numbered = assign_dense_ids(raw, ["_file", "_block", "_in_block"], position_col,
+                                single_task_rows=0)
     columns = [f.name for f in schema.fields]
     rows = restore_empty_strings(
         numbered.filter(F.col(CORRUPT).isNull()).select(*columns, position_col))
