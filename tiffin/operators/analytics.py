@@ -155,3 +155,52 @@ def denormalize_orders(orders: DataFrame, customers: DataFrame, restaurants: Dat
                     "discount_pct", "discount_amount", "delivery_fee", "final_amount",
                     "delivery_time_min", "rating_given",
                     F.lit(LOAD_STATUS).alias("etl_status")))
+
+
+LATE_MINUTES = 45
+
+
+def delivery_performance(orders: DataFrame, late_minutes: int = LATE_MINUTES) -> DataFrame:
+    """Delivery time, rating and late share per restaurant and stored day slot.
+
+    One row per (restaurant_id, time_slot) with orders and a non-null slot.
+    avg_delivery_time (1 dp) and avg_rating (2 dp) average the non-null
+    values; late_share is the percentage (1 dp) of orders with a delivery time
+    that took longer than ``late_minutes``, among orders with one.
+    """
+    per = (orders.filter(F.col("order_time_slot").isNotNull())
+           .groupBy("restaurant_id", F.col("order_time_slot").alias("time_slot"))
+           .agg(F.count(F.lit(1)).alias("orders"),
+                F.sum("delivery_time_min").alias("_dsum"),
+                F.count("delivery_time_min").alias("_dn"),
+                F.sum("rating_given").alias("_rsum"),
+                F.count("rating_given").alias("_rn"),
+                F.count_if(F.col("delivery_time_min") > late_minutes).alias("_late")))
+    return per.select("restaurant_id", "time_slot", "orders",
+                      mean_of(F.col("_dsum"), F.col("_dn"), 1).alias("avg_delivery_time"),
+                      mean_of(F.col("_rsum"), F.col("_rn"), 2).alias("avg_rating"),
+                      share_pct(F.col("_late"), F.col("_dn")).alias("late_share"))
+
+
+def customer_retention(orders: DataFrame) -> DataFrame:
+    """Monthly cohort retention.
+
+    A customer's cohort is the 'yyyy-MM' month of their first order. For each
+    cohort and each month offset since it (0 = the first month), customers
+    counts the cohort's customers who ordered in that month; retention_pct =
+    customers / cohort_size x 100 (1 dp). Orders are first reduced to distinct
+    (customer, month) pairs, so a heavy customer adds one row per month.
+    """
+    months = (orders.filter(F.col("customer_id").isNotNull())
+              .select("customer_id", F.trunc("order_date", "month").alias("month"))
+              .distinct())
+    first = months.groupBy("customer_id").agg(F.min("month").alias("cohort"))
+    cohort_size = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    active = (months.join(first, "customer_id")
+              .select("cohort", F.months_between("month", "cohort").cast("int")
+                      .alias("months_since"))
+              .groupBy("cohort", "months_since").agg(F.count(F.lit(1)).alias("customers")))
+    return (active.join(cohort_size, "cohort")
+            .select(calendar.month_year(F.col("cohort")).alias("cohort_month"),
+                    F.col("months_since").cast("int"), "customers", "cohort_size",
+                    share_pct(F.col("customers"), F.col("cohort_size")).alias("retention_pct")))

@@ -26,41 +26,50 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
 # ---------------------------------------------------------------- raw -> star
 
 def partner_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw order lines of partner restaurants, matched by exact name."""
     return cleaning.partner_lines(_t(spark, folder, "order_lines"), _t(spark, folder, "partners"))
 
 
 def clean_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """One cleaned listing per restaurant: rating, rating count, cost, main cuisine."""
     return cleaning.clean_listings(_t(spark, folder, "listings"))
 
 
 def build_dim_restaurant(spark: SparkSession, folder: str) -> DataFrame:
+    """Restaurant dimension: one row per partner with listing attributes and an offer."""
     return warehouse.build_dim_restaurant(_t(spark, folder, "partners"),
                                           _t(spark, folder, "listings"),
                                           _t(spark, folder, "offers"))
 
 
 def classify_diet_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Diet profile per source customer from the veg share of their lines."""
     return warehouse.classify_diet_profile(partner_lines(spark, folder))
 
 
 def build_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer dimension: dense ids in source-id order, pseudonymous names, diet."""
     return warehouse.build_dim_customer(partner_lines(spark, folder))
 
 
 def build_dim_food_item(spark: SparkSession, folder: str) -> DataFrame:
+    """Dish catalogue: one row per distinct dish text, ids in order of first line."""
     return warehouse.build_dim_food_item(partner_lines(spark, folder))
 
 
 def build_dim_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily 2024-2025 calendar with names, weekend flag and season tag."""
     return warehouse.build_dim_time(_t(spark, folder, "seasons"))
 
 
 def build_fact_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Order-line fact: one priced row per partner line, numbered by order and position."""
     plines = partner_lines(spark, folder)
     return warehouse.build_fact_order_items(plines, warehouse.build_dim_food_item(plines))
 
 
 def build_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Order fact: one priced row per partner order with slot, season and veg flag."""
     plines = partner_lines(spark, folder)
     return warehouse.build_fact_orders(plines, _t(spark, folder, "seasons"),
                                        warehouse.build_dim_customer(plines),
@@ -68,63 +77,76 @@ def build_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Violating rows per primary-key, foreign-key and null-key constraint of the star."""
     return warehouse.validate_star({name: _t(spark, folder, name) for name in (
         "dim_customer", "dim_restaurant", "dim_food_item", "fact_orders", "fact_order_items")})
 
 
 def tag_egg_dishes(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue with dishes named after an egg keyword re-flagged as Egg."""
     return cleaning.tag_egg_dishes(_t(spark, folder, "dim_food_item"))
 
 
 # ------------------------------------------------------------ platform figures
 
 def platform_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline platform figures in one row."""
     return analytics.platform_kpis(_t(spark, folder, "fact_orders"),
                                    _t(spark, folder, "dim_customer"),
                                    _t(spark, folder, "dim_restaurant"))
 
 
 def monthly_veg_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Vegetarian share of orders per month."""
     return analytics.monthly_veg_trend(_t(spark, folder, "fact_orders"))
 
 
 def season_veg_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Vegetarian share of orders per fasting season tag."""
     return analytics.season_veg_trend(_t(spark, folder, "fact_orders"))
 
 
 def diet_season_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Vegetarian share per diet profile, regular days against fasting seasons."""
     return analytics.diet_season_trend(_t(spark, folder, "fact_orders"),
                                        _t(spark, folder, "dim_customer"))
 
 
 def discount_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders with and without a discount compared."""
     return analytics.discount_impact(_t(spark, folder, "fact_orders"))
 
 
 def revenue_by_cuisine(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per restaurant primary cuisine."""
     return analytics.revenue_by_cuisine(_t(spark, folder, "fact_orders"),
                                         _t(spark, folder, "dim_restaurant"))
 
 
 def revenue_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per customer city."""
     return analytics.revenue_by_city(_t(spark, folder, "fact_orders"),
                                      _t(spark, folder, "dim_customer"))
 
 
 def orders_by_time_slot(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per stored time slot value."""
     return analytics.orders_by_time_slot(_t(spark, folder, "fact_orders"))
 
 
 def catalog_diet_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue dishes per veg flag."""
     return analytics.catalog_diet_mix(_t(spark, folder, "dim_food_item"))
 
 
 def sales_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue per known restaurant with orders."""
     return analytics.sales_report(_t(spark, folder, "fact_orders"),
                                   _t(spark, folder, "dim_restaurant"))
 
 
 def denormalize_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """One flat row per order with customer and restaurant attributes."""
     return analytics.denormalize_orders(_t(spark, folder, "fact_orders"),
                                         _t(spark, folder, "dim_customer"),
                                         _t(spark, folder, "dim_restaurant"))
@@ -133,37 +155,45 @@ def denormalize_orders(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ dish lines
 
 def enrich_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct order lines with their order and dish attributes and date names."""
     return lines.enrich_lines(_t(spark, folder, "fact_order_items"),
                               _t(spark, folder, "fact_orders"),
                               _t(spark, folder, "dim_food_item"))
 
 
 def top_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best-selling dishes by units."""
     return ranking.top_items(enrich_lines(spark, folder))
 
 
 def top_items_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Five best-selling dishes per month name, years pooled."""
     return ranking.top_items_by_month(enrich_lines(spark, folder))
 
 
 def top_items_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Three best-selling dishes per weekday."""
     return ranking.top_items_by_weekday(enrich_lines(spark, folder))
 
 
 def top_veg_season_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best-selling Veg dishes ordered in fasting seasons."""
     return ranking.top_veg_season_items(enrich_lines(spark, folder))
 
 
 def page_items(spark: SparkSession, folder: str) -> DataFrame:
+    """One page of the catalogue (offset 100, limit 50) in item_id order."""
     return ranking.page_items(_t(spark, folder, "dim_food_item"))
 
 
 def busiest_restaurants(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten known restaurants with the most orders."""
     return ranking.busiest_restaurants(_t(spark, folder, "fact_orders"),
                                        _t(spark, folder, "dim_restaurant"))
 
 
 def list_restaurants(spark: SparkSession, folder: str) -> DataFrame:
+    """Restaurant directory with cuisine, rating and offer."""
     return ranking.list_restaurants(_t(spark, folder, "dim_restaurant"))
 
 
@@ -177,42 +207,51 @@ def _restaurant_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def restaurant_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-restaurant performance figures with defaults for restaurants without orders."""
     return restaurants.restaurant_kpis(_t(spark, folder, "fact_orders"),
                                        _restaurant_lines(spark, folder),
                                        _t(spark, folder, "dim_restaurant"))
 
 
 def restaurant_veg_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per restaurant and dish veg flag."""
     return restaurants.restaurant_veg_split(_restaurant_lines(spark, folder))
 
 
 def demand_by_time_slot(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per restaurant in each of the four day slots, zero-filled."""
     return restaurants.demand_by_time_slot(_t(spark, folder, "fact_orders"),
                                            _t(spark, folder, "dim_restaurant"))
 
 
 def demand_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per restaurant per weekday inside the calendar, zero-filled."""
     return restaurants.demand_by_weekday(_t(spark, folder, "fact_orders"),
                                          _t(spark, folder, "dim_restaurant"))
 
 
 def monthly_veg_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per restaurant, month and dish veg flag."""
     return restaurants.monthly_veg_split(_restaurant_lines(spark, folder))
 
 
 def monthly_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per restaurant and month."""
     return restaurants.monthly_orders(_t(spark, folder, "fact_orders"))
 
 
 def restaurant_season_veg(spark: SparkSession, folder: str) -> DataFrame:
+    """Vegetarian share of each restaurant's orders per season tag."""
     return restaurants.restaurant_season_veg(_t(spark, folder, "fact_orders"))
 
 
 def restaurant_top_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Each restaurant's eight best-selling dishes."""
     return restaurants.restaurant_top_items(_restaurant_lines(spark, folder))
 
 
 def serving_restaurants(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dish, the four restaurants that served it most often."""
     served = lines.star_lines(_t(spark, folder, "fact_order_items"),
                               _t(spark, folder, "fact_orders"), None, ("restaurant_id",))
     return restaurants.serving_restaurants(served, _t(spark, folder, "dim_restaurant"))
@@ -221,6 +260,7 @@ def serving_restaurants(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------- mining
 
 def build_baskets(spark: SparkSession, folder: str) -> DataFrame:
+    """One basket of sorted dish names per order, over the 300 most-ordered dishes."""
     return baskets.build_baskets(_t(spark, folder, "fact_order_items"),
                                  _t(spark, folder, "dim_food_item"))
 
@@ -231,87 +271,106 @@ def _all_dish_baskets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Dish sets in at least 1% of baskets, any size."""
     return baskets.frequent_itemsets(_all_dish_baskets(spark, folder))
 
 
 def pair_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Directed one-dish rules above the offline support, confidence and lift floors."""
     return baskets.pair_rules(build_baskets(spark, folder))
 
 
 def association_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """All multi-dish association rules from 1%-frequent sets with lift of at least 1."""
     return baskets.mine_rules(_all_dish_baskets(spark, folder))
 
 
 def top_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The forty strongest pair rules by lift, rounded for display."""
     return baskets.top_rules(pair_rules(spark, folder))
 
 
 def best_pairings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per single-dish antecedent, its highest-lift companion and confidence."""
     return baskets.best_pairings(association_rules(spark, folder))
 
 
 # ------------------------------------------------------------------- segments
 
 def rfm_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency, frequency and monetary value per ordering customer."""
     return segments.rfm_features(_t(spark, folder, "fact_orders"))
 
 
 def standardize_rfm(spark: SparkSession, folder: str) -> DataFrame:
+    """Population z-scores of the RFM features."""
     return segments.standardize_rfm(rfm_features(spark, folder))
 
 
 def cluster_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers in four k-means groups on the scaled RFM features."""
     return segments.cluster_customers(standardize_rfm(spark, folder))
 
 
 def cluster_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean RFM per cluster with its value score."""
     rfm = rfm_features(spark, folder)
     return segments.cluster_profiles(rfm, segments.cluster_customers(
         segments.standardize_rfm(rfm)))
 
 
 def label_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Segment label per cluster by descending value score."""
     return segments.label_segments(cluster_profiles(spark, folder))
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Known ordering customers with RFM values, cluster and segment."""
     return segments.customer_segments(_t(spark, folder, "fact_orders"),
                                       _t(spark, folder, "dim_customer"))
 
 
 def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers and mean RFM per segment label."""
     return segments.segment_summary(customer_segments(spark, folder))
 
 
 # ------------------------------------------------------------------ catalogue
 
 def resolve_item_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Display price per dish next to the stored price."""
     return catalog.resolve_item_prices(_t(spark, folder, "dim_food_item"))
 
 
 def search_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Dishes whose name or category contains ' Biryani ' (trimmed, any case)."""
     return catalog.search_items(_t(spark, folder, "dim_food_item"))
 
 
 def filter_diet(spark: SparkSession, folder: str) -> DataFrame:
+    """Dishes flagged Veg."""
     return catalog.filter_diet(_t(spark, folder, "dim_food_item"))
 
 
 def filter_mood(spark: SparkSession, folder: str) -> DataFrame:
+    """Egg dishes narrowed to the Sweet Craving categories, or all when none match."""
     return catalog.filter_mood(catalog.filter_diet(_t(spark, folder, "dim_food_item"), "Egg"))
 
 
 def tag_moods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dish with the moods that suit its category."""
     return catalog.tag_moods(_t(spark, folder, "dim_food_item"))
 
 
 # ------------------------------------------------------------------ order log
 
 def explode_item_list(spark: SparkSession, folder: str) -> DataFrame:
+    """One numbered row per raw dish text of each logged order."""
     return order_log.explode_item_list(_t(spark, folder, "order_log"))
 
 
 def sanitize_item_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged dish texts cleaned and mapped to catalogue dishes."""
     return order_log.sanitize_item_names(
         explode_item_list(spark, folder), _t(spark, folder, "dish_aliases"),
         _t(spark, folder, "dim_food_item")).select(
@@ -320,18 +379,22 @@ def sanitize_item_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_order_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct order-log records."""
     return order_log.dedupe_order_log(_t(spark, folder, "order_log"))
 
 
 def filter_valid_log_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed order-log rows with a usable id, time, dish list and amount."""
     return order_log.filter_valid_log_rows(_t(spark, folder, "order_log"))[0]
 
 
 def extract_time_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Date, names, hour and meal slot of each readable log timestamp."""
     return order_log.extract_time_parts(_t(spark, folder, "order_log"))
 
 
 def tag_fasting_eligibility(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned log dish lines with season, fasting eligibility and veg-order flag."""
     valid = order_log.filter_valid_log_rows(_t(spark, folder, "order_log"))[0]
     return order_log.tag_fasting_eligibility(
         valid, _t(spark, folder, "dish_aliases"), _t(spark, folder, "dim_food_item"),
@@ -341,10 +404,12 @@ def tag_fasting_eligibility(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reprice_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders repriced from gross amount and season, flagging stored differences."""
     return warehouse.reprice_orders(_t(spark, folder, "fact_orders"))
 
 
 def spread_order_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders re-dated evenly over 2025 in id order, with season tags."""
     return warehouse.spread_order_dates(_t(spark, folder, "fact_orders"),
                                         _t(spark, folder, "seasons"))
 
@@ -352,23 +417,28 @@ def spread_order_dates(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ composed reports
 
 def recommend(spark: SparkSession, folder: str) -> DataFrame:
+    """Veg Comfort Food recommendations with price, moods, restaurants and pairing."""
     star = read_star(spark, folder)
     return recommend_plan.recommend(star, recommend_plan.default_pairings(star))
 
 
 def restaurant_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """One nested analytics record per restaurant."""
     return dashboard.restaurant_dashboard(read_star(spark, folder))
 
 
 def mining_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Top rules, segments, discount impact and seasonal trend in one row."""
     return reports.mining_summary(read_star(spark, folder))
 
 
 def mining_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Top pair rules with a suggested merchandising action."""
     return reports.mining_report(read_star(spark, folder))[0]
 
 
 def dashboard_bundle(spark: SparkSession, folder: str) -> DataFrame:
+    """The fourteen platform sections as one JSON document."""
     return reports.dashboard_bundle(read_star(spark, folder))
 
 
@@ -380,6 +450,7 @@ def _work_folder(spark: SparkSession, job: str) -> str:
 
 
 def star_etl(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads and publishes the six star tables; returns the written order fact."""
     load = etl.star_etl(read_raw_inputs(spark, folder), _work_folder(spark, "star_etl"))
     if load.error is not None:
         raise load.error
@@ -387,35 +458,52 @@ def star_etl(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def etl_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Status, rows and wall time of every stage of a star load."""
     return etl.star_etl(read_raw_inputs(spark, folder), _work_folder(spark, "etl_audit")).audit
 
 
 def order_log_etl(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged dish lines of the whole text-log flow, published with its quarantine."""
     return etl.order_log_etl(_t(spark, folder, "order_log"), _t(spark, folder, "dish_aliases"),
                              _t(spark, folder, "dim_food_item"), _t(spark, folder, "seasons"),
                              _work_folder(spark, "order_log_etl")).staged_lines()
 
 
 def load_star_if_empty(spark: SparkSession, folder: str) -> DataFrame:
+    """First load of the star into an empty target; returns the target order fact."""
     return loads.load_star_if_empty(read_star(spark, folder).as_dict(),
                                     _work_folder(spark, "load_star_if_empty"))
 
 
 def reload_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Full replacement of the target star; returns the target order fact."""
     return loads.reload_star(read_star(spark, folder).as_dict(),
                              _work_folder(spark, "reload_star"))
 
 
 def append_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Idempotent append of the star into a target; returns the target order lines."""
     return loads.append_star(read_star(spark, folder).as_dict(),
                              _work_folder(spark, "append_star"))
 
 
 def export_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Headered CSV export of the star; rows written per table."""
     return loads.export_star(read_star(spark, folder).as_dict(),
                              _work_folder(spark, "export_star"))[0]
 
 
 def refresh_analytics(spark: SparkSession, folder: str) -> DataFrame:
+    """Re-mined rules and segments published with their update time; returns the rules."""
     return refresh.refresh_analytics(read_star(spark, folder),
                                      _work_folder(spark, "refresh_analytics"))
+
+
+def delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery time, rating and late share per restaurant and day slot."""
+    return analytics.delivery_performance(_t(spark, folder, "fact_orders"))
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly cohort retention of customers by first-order month."""
+    return analytics.customer_retention(_t(spark, folder, "fact_orders"))
