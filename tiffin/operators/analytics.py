@@ -139,16 +139,17 @@ def sales_report(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
 LOAD_STATUS = "CLEANED_DEDUPLICATED"
 
 
-def denormalize_orders(orders: DataFrame, customers: DataFrame, restaurants: DataFrame
-                       ) -> DataFrame:
+def denormalize_orders(orders: DataFrame, customers: DataFrame, restaurants: DataFrame,
+                       how: str = "left") -> DataFrame:
     """One flat row per order with customer and restaurant attributes.
 
-    Left joins keep orders whose customer or restaurant is unknown.
+    Left joins (the default) keep orders whose customer or restaurant is
+    unknown; ``how="inner"`` keeps only fully matched orders.
     """
     c = customers.select("customer_id", "customer_name", F.col("city").alias("customer_city"))
     r = restaurants.select("restaurant_id", "restaurant_name",
                            F.col("city").alias("restaurant_city"), "primary_cuisine")
-    return (orders.join(c, "customer_id", "left").join(r, "restaurant_id", "left")
+    return (orders.join(c, "customer_id", how).join(r, "restaurant_id", how)
             .select("order_id", "customer_name", "customer_city", "restaurant_name",
                     "restaurant_city", "primary_cuisine", "order_date", "order_time_slot",
                     "veg_season_tag", "is_veg_order", "item_count", "gross_amount",

@@ -114,3 +114,15 @@ def read_exported(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one exported table back with its declared schema."""
     return restore_empty_strings(_reader(spark).schema(schemas.TABLES[name]).csv(
         f"{folder.rstrip('/')}/{name}"))
+
+
+RAW_KINDS = ("order_lines", "listings")
+
+
+def read_raw_csv(spark: SparkSession, path: str, kind: str) -> tuple[DataFrame, DataFrame]:
+    """Headered raw CSV of order lines or listings, typed by the declared
+    schema, with ``src_order`` from file order; malformed records to quarantine."""
+    if kind not in RAW_KINDS:
+        raise ValueError(f"kind must be one of {RAW_KINDS}")
+    declared = StructType([f for f in schemas.struct_of(kind).fields if f.name != "src_order"])
+    return read_csv_with_positions(spark, path, declared)

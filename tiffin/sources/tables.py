@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.sources import schemas
+from tiffin.sources.csv_io import read_exported
 
 
 def table_path(folder: str, name: str) -> str:
@@ -41,8 +42,17 @@ class Star:
         return {name: self.table(name) for name in schemas.STAR_TABLES}
 
 
-def read_star(spark: SparkSession, folder: str) -> Star:
-    """The five stored star tables of a data folder."""
+def read_star(spark: SparkSession, folder: str, fmt: str = "parquet") -> Star:
+    """The five stored star tables of a folder.
+
+    ``fmt="parquet"`` reads ``<table>.parquet`` datasets; ``fmt="csv"`` reads
+    headered CSV folders named after the tables (as ``export_star`` writes).
+    """
+    if fmt == "csv":
+        return Star(**{name: read_exported(spark, folder, name)
+                       for name in schemas.STAR_TABLES})
+    if fmt != "parquet":
+        raise ValueError("fmt must be 'parquet' or 'csv'")
     return Star(**{name: read_table(spark, folder, name) for name in schemas.STAR_TABLES})
 
 
