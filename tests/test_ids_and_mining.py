@@ -6,7 +6,6 @@ from decimal import Decimal
 from fractions import Fraction
 
 import pytest
-from pyspark.sql import functions as F
 
 from tiffin.operators import baskets
 from tiffin.operators.ids import assign_dense_ids

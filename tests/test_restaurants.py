@@ -1,7 +1,6 @@
 """Per-restaurant figures, defaults and whole-platform invariants."""
 
 import datetime as dt
-import os
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -9,7 +8,6 @@ from pyspark.sql import functions as F
 from tiffin.operators import analytics, lines, restaurants
 from tiffin.plans import dashboard, jobs
 from tiffin.sources.tables import read_star
-from tests.conftest import data_root
 from tests.helpers import table
 
 REST = [(1, "Busy", "K (A)", "Curry", None, 10, 100, "offer"),

@@ -1,9 +1,7 @@
 """Versioned publishing, loads, export round trips, CSV ingest and the ETL."""
 
 import os
-from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from tiffin.plans import etl, loads
@@ -140,3 +138,14 @@ def test_retag_publishes_new_dish_table(spark, sf001, scratch):
     eggs = tagged.filter(F.lower("item_name").contains("egg")).collect()
     assert eggs and all(r.veg_flag == "Egg" for r in eggs)
     assert tagged.count() == source["dim_food_item"].count()
+
+
+def test_audit_counts_equal_the_stage_queries(spark, sf001):
+    from tiffin.plans import jobs
+    audit = {r.stage: r.rows for r in jobs.etl_audit(spark, sf001).collect()}
+    assert audit["read_order_lines"] == jobs._t(spark, sf001, "order_lines").count()
+    for stage in ("partner_lines", "clean_listings"):
+        assert audit[stage] == getattr(jobs, stage)(spark, sf001).count()
+    for stage in ("dim_restaurant", "dim_customer", "dim_food_item", "dim_time",
+                  "fact_order_items", "fact_orders"):
+        assert audit[stage] == getattr(jobs, "build_" + stage)(spark, sf001).count()

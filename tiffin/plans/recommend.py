@@ -52,7 +52,8 @@ def recommend(star: Star, pairings: DataFrame, search: str | None = None,
                                        "restaurant_name:string,city:string,"
                                        "avg_rating:double,current_offer:string>>"))
                     .alias("restaurants"),
-                    "pairs_well_with", "pairing_confidence"))
+                    "pairs_well_with", "pairing_confidence")
+            .orderBy("item_id"))
 
 
 def default_pairings(star: Star) -> DataFrame:
