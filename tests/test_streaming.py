@@ -2,7 +2,8 @@
 
 from decimal import Decimal
 
-from tiffin.streaming.order_totals import order_totals, read_order_totals, run_until_caught_up
+from tiffin.streaming.order_totals import (compact_order_totals, order_totals, read_order_totals,
+                                           run_until_caught_up)
 from tests.helpers import line, table
 
 
@@ -21,6 +22,7 @@ def test_restart_counts_each_line_once(spark, scratch):
     run_until_caught_up(spark, f"{landing}/*", partners, ckpt, out)
     # Restarting with nothing new must not count anything twice.
     run_until_caught_up(spark, f"{landing}/*", partners, ckpt, out)
+    assert compact_order_totals(spark, out) >= 0
     table(spark, "order_lines", waves[1]).coalesce(1).write.parquet(f"{landing}/w2")
     table(spark, "order_lines", waves[2]).coalesce(1).write.parquet(f"{landing}/w3")
     run_until_caught_up(spark, f"{landing}/*", partners, ckpt, out, max_files_per_trigger=1)
@@ -28,6 +30,9 @@ def test_restart_counts_each_line_once(spark, scratch):
     everything = table(spark, "order_lines", [r for w in waves for r in w])
     want = {r.order_id: r for r in order_totals(everything, partners).collect()}
     assert got == want
+    # A snapshot taken now reads the same as the batches it summarises.
+    compact_order_totals(spark, out)
+    assert {r.order_id: r for r in read_order_totals(spark, out).collect()} == want
     assert (got[1].lines, got[1].units, got[1].gross_amount, got[1].last_src_order) == (
         2, 3, Decimal("25.50"), 10)
     assert got[2].gross_amount == Decimal("300.00") and 3 not in got

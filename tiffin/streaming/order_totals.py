@@ -69,16 +69,69 @@ def start_order_totals(spark: SparkSession, source_dir: str, partners: DataFrame
     return writer.start()
 
 
-def read_order_totals(spark: SparkSession, output: str) -> DataFrame:
-    """Current totals: for each order, its row from the latest batch that changed it."""
-    updates = spark.read.schema(TOTALS_SCHEMA + ", batch_id BIGINT").parquet(
+def _columns() -> list[str]:
+    return [c.split()[0] for c in TOTALS_SCHEMA.split(", ")]
+
+
+def _updates(spark: SparkSession, output: str) -> DataFrame:
+    return spark.read.schema(TOTALS_SCHEMA + ", batch_id BIGINT").parquet(
         f"{output}/updates/*/*")
-    columns = [c.split()[0] for c in TOTALS_SCHEMA.split(", ")]
+
+
+def _latest_snapshot(spark: SparkSession, output: str) -> tuple[int, str] | None:
+    """(last batch covered, folder) of the newest committed snapshot, if any."""
+    marks = spark.read.schema("upto BIGINT, path STRING").json(f"{output}/snapshots/*/_mark")
+    rows = marks.orderBy(F.desc("upto")).limit(1).collect()
+    return (rows[0].upto, rows[0].path) if rows else None
+
+
+def read_order_totals(spark: SparkSession, output: str) -> DataFrame:
+    """Current totals: for each order, its row from the latest batch that changed it.
+
+    Starts from the newest compacted snapshot, if any, and applies the
+    batches written after it.
+    """
+    _ensure_layout(spark, output)
+    columns = _columns()
+    updates = _updates(spark, output)
+    snapshot = _latest_snapshot(spark, output)
+    if snapshot is not None:
+        upto, path = snapshot
+        base = spark.read.schema(TOTALS_SCHEMA + ", batch_id BIGINT").parquet(path)
+        updates = base.unionByName(updates.filter(F.col("batch_id") > upto))
     latest = updates.groupBy("order_id").agg(
         F.max_by(F.struct(*columns[1:]), "batch_id").alias("row"))
     return latest.select("order_id", *[F.col(f"row.{c}").alias(c) for c in columns[1:]])
 
 
+def compact_order_totals(spark: SparkSession, output: str) -> int:
+    """Write the current totals as a snapshot so readers skip older batches.
+
+    The snapshot is a new folder plus a small marker written after it; batch
+    folders and older snapshots are left as they are. Returns the last batch
+    id the snapshot covers (-1 when there is nothing yet).
+    """
+    _ensure_layout(spark, output)
+    upto = _updates(spark, output).agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return -1
+    current = read_order_totals(spark, output).withColumn("batch_id", F.lit(upto).cast("bigint"))
+    folder = f"{output}/snapshots/upto={upto}-{uuid.uuid4().hex}"
+    current.write.parquet(f"{folder}/data")
+    (spark.createDataFrame([(int(upto), f"{folder}/data")], "upto BIGINT, path STRING")
+     .coalesce(1).write.json(f"{folder}/_mark"))
+    return int(upto)
+
+
+def _ensure_layout(spark: SparkSession, output: str) -> None:
+    # Empty first folders so that reads find the globs even before the first
+    # batch or snapshot; "ignore" leaves existing ones alone.
+    spark.createDataFrame([], TOTALS_SCHEMA + ", batch_id BIGINT").write.mode("ignore") \
+        .parquet(f"{output}/updates/batch=none/empty")
+    spark.createDataFrame([], "upto BIGINT, path STRING").coalesce(1).write.mode("ignore") \
+        .json(f"{output}/snapshots/none/_mark")
+
+
 def run_until_caught_up(spark: SparkSession, source_dir: str, partners: DataFrame,
                         checkpoint: str, output: str,
                         max_files_per_trigger: int | None = None) -> None:
