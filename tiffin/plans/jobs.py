@@ -10,10 +10,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tiffin.operators import (analytics, baskets, catalog, cleaning, lines, order_log, ranking,
                               restaurants, segments, warehouse)
-from tiffin.plans import dashboard, etl, loads, refresh, reports
+from tiffin.plans import dashboard, etl, exports, loads, refresh, reports
 from tiffin.plans import recommend as recommend_plan
 from tiffin.session import checkpoint_dir
 from tiffin.sources.tables import read_raw_inputs, read_star, read_table
@@ -83,8 +84,14 @@ def validate_star(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tag_egg_dishes(spark: SparkSession, folder: str) -> DataFrame:
-    """Catalogue with dishes named after an egg keyword re-flagged as Egg."""
-    return cleaning.tag_egg_dishes(_t(spark, folder, "dim_food_item"))
+    """Catalogue with dishes named after an egg keyword re-flagged as Egg.
+
+    The catalogue is stored, re-flagged and the stored table replaced by a
+    new version; the stored result is returned.
+    """
+    target = _work_folder(spark, "tag_egg_dishes")
+    loads.reload_star({"dim_food_item": _t(spark, folder, "dim_food_item")}, target)
+    return loads.retag_stored_dishes(target, spark)
 
 
 # ------------------------------------------------------------ platform figures
@@ -140,16 +147,21 @@ def catalog_diet_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders and revenue per known restaurant with orders."""
-    return analytics.sales_report(_t(spark, folder, "fact_orders"),
-                                  _t(spark, folder, "dim_restaurant"))
+    """Orders and revenue per known restaurant with orders, also written as CSV."""
+    report = analytics.sales_report(_t(spark, folder, "fact_orders"),
+                                    _t(spark, folder, "dim_restaurant"))
+    exports.export_sales_report(report, _work_folder(spark, "sales_report"))
+    return report
 
 
 def denormalize_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """One flat row per order with customer and restaurant attributes."""
-    return analytics.denormalize_orders(_t(spark, folder, "fact_orders"),
+    """One flat row per order with customer and restaurant attributes, also
+    written as CSV sorted by order id."""
+    flat = analytics.denormalize_orders(_t(spark, folder, "fact_orders"),
                                         _t(spark, folder, "dim_customer"),
                                         _t(spark, folder, "dim_restaurant"))
+    exports.export_denormalized_orders(flat, _work_folder(spark, "denormalize_orders"))
+    return flat
 
 
 # ------------------------------------------------------------------ dish lines
@@ -325,9 +337,15 @@ def label_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Known ordering customers with RFM values, cluster and segment."""
-    return segments.customer_segments(_t(spark, folder, "fact_orders"),
-                                      _t(spark, folder, "dim_customer"))
+    """Known ordering customers with RFM values, cluster and segment.
+
+    The segments are stored with their update time; the stored rows are
+    returned, so every reader sees the same learned clustering.
+    """
+    stored = loads.store_segments(segments.customer_segments(
+        _t(spark, folder, "fact_orders"), _t(spark, folder, "dim_customer")),
+        _work_folder(spark, "customer_segments"))
+    return stored.drop("updated_at")
 
 
 def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -433,13 +451,18 @@ def mining_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mining_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Top pair rules with a suggested merchandising action."""
-    return reports.mining_report(read_star(spark, folder))[0]
+    """Top pair rules with a suggested merchandising action, written with the
+    segment summary as two CSV downloads."""
+    rules, summary = reports.mining_report(read_star(spark, folder))
+    exports.export_mining_report(rules, summary, _work_folder(spark, "mining_report"))
+    return rules
 
 
 def dashboard_bundle(spark: SparkSession, folder: str) -> DataFrame:
-    """The fourteen platform sections as one JSON document."""
-    return reports.dashboard_bundle(read_star(spark, folder))
+    """The fourteen platform sections as one JSON document, written as one file."""
+    path = _work_folder(spark, "dashboard_bundle")
+    exports.write_json_document(reports.dashboard_bundle(read_star(spark, folder)), path)
+    return spark.read.text(path).select(F.col("value").alias("bundle"))
 
 
 # ------------------------------------------------------- loads and publishing
