@@ -33,6 +33,17 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def dish_units(lines: DataFrame) -> DataFrame:
+    """Units per month name, weekday, season tag, veg flag and dish.
+
+    Every dish ranking here groups a subset of these columns, so they can all
+    run on this aggregate (bounded by 12 x 7 x tags x flags x dishes) instead
+    of on the lines.
+    """
+    return lines.groupBy("month_name", "weekday", "veg_season_tag", "veg_flag", "item_name") \
+        .agg(F.sum("quantity").alias("quantity"))
+
+
 def _units_per_dish(lines: DataFrame, *group_cols: str) -> DataFrame:
     return lines.groupBy(*group_cols, "item_name").agg(
         F.sum("quantity").cast("bigint").alias("quantity"))

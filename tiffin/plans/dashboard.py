@@ -1,8 +1,8 @@
 """One nested analytics record per restaurant.
 
-Dish lines are aggregated once to restaurant x month x dish; the veg split,
-monthly veg split, top dishes and the unit-based KPI all derive from that
-aggregate, so Spark reuses its shuffle instead of re-joining the lines per
+Dish lines are aggregated once to restaurant x month x dish and that
+aggregate is materialised; the veg split, monthly veg split, top dishes and
+the unit-based KPI all derive from it instead of re-joining the lines per
 figure. Every per-restaurant array is bounded by months x flags or by k.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tiffin.functions import calendar
 from tiffin.operators import lines as line_ops
 from tiffin.operators import restaurants as r
+from tiffin.session import checkpoint_dir
 from tiffin.sources.tables import Star
 
 KPI_FIELDS = ("total_orders", "avg_items_per_order", "avg_rating_given", "avg_delivery_time",
@@ -40,9 +41,14 @@ def restaurant_dashboard(star: Star, ids: Sequence[int] | None = None, top_k: in
                                      ("item_name", "veg_flag"))
     if ids is not None:
         base_lines = base_lines.filter(F.col("restaurant_id").isin(list(ids)))
+    # Four figures derive from this aggregate. Column pruning makes their
+    # plans differ, so Spark would not reuse the shuffle; materialise it once
+    # (it is bounded by restaurants x months x dishes, far below the lines).
+    checkpoint_dir(star.fact_orders.sparkSession)
     per_month_dish = (base_lines.groupBy(
         "restaurant_id", calendar.month_year(F.col("order_date")).alias("month_year"),
-        "item_name", "veg_flag").agg(F.sum("quantity").alias("quantity")))
+        "item_name", "veg_flag").agg(F.sum("quantity").alias("quantity"))
+        .checkpoint(eager=True))
     orders = star.fact_orders
     dims = star.dim_restaurant
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.operators import analytics, baskets, lines, ranking, segments
+from tiffin.session import checkpoint_dir
 from tiffin.sources.tables import Star
 
 
@@ -91,7 +92,9 @@ def dashboard_bundle(star: Star, segment_rows: DataFrame | None = None) -> DataF
     spark = star.fact_orders.sparkSession
     o, c, rs, d, i = (star.fact_orders, star.dim_customer, star.dim_restaurant,
                       star.dim_food_item, star.fact_order_items)
-    enriched = lines.enrich_lines(i, o, d)
+    # The four dish rankings share one small aggregate, materialised once.
+    checkpoint_dir(spark)
+    enriched = ranking.dish_units(lines.enrich_lines(i, o, d)).checkpoint(eager=True)
     if segment_rows is None:
         segment_rows = segments.customer_segments(o, c)
     parts: dict[str, DataFrame] = {
