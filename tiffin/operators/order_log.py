@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions import calendar
+from tiffin.functions import calendar, text
 from tiffin.operators.seasons import REGULAR, tag_season
 
 LOG_COLUMNS = ("order_id", "customer_name", "order_timestamp", "items_array_str",
@@ -118,7 +118,7 @@ def sanitize_item_names(lines: DataFrame, aliases: DataFrame, items: DataFrame)
               .join(by_lower, "_t", "left")
               .withColumn("clean_dish_name",
                           F.coalesce(F.col("_alias_name"), F.col("_catalog_name"),
-                                     F.initcap(F.col("_t"))))
+                                     text.capitalize_words(F.col("_t"))))
               .withColumn("matched", F.col("_alias_name").isNotNull()
                           | F.col("_catalog_name").isNotNull())
               .join(dish_attrs, "clean_dish_name", "left"))
