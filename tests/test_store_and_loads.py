@@ -149,3 +149,13 @@ def test_audit_counts_equal_the_stage_queries(spark, sf001):
     for stage in ("dim_restaurant", "dim_customer", "dim_food_item", "dim_time",
                   "fact_order_items", "fact_orders"):
         assert audit[stage] == getattr(jobs, "build_" + stage)(spark, sf001).count()
+
+
+def test_type_check_names_wrong_columns(spark):
+    from tiffin.operators import warehouse
+    good = table(spark, "dim_restaurant", [])
+    bad = good.withColumn("total_ratings", F.col("total_ratings").cast("string")).drop("city")
+    assert warehouse.type_mismatches({"dim_restaurant": good}) == []
+    assert sorted(warehouse.type_mismatches({"dim_restaurant": bad})) == [
+        "dim_restaurant.city: missing",
+        "dim_restaurant.total_ratings: string instead of int"]
