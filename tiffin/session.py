@@ -6,11 +6,15 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: adaptive execution (runtime partition
 # coalescing, skew-join splitting, broadcast conversion from measured sizes),
-# UTC so dates and timestamps never shift, and ANSI semantics.
+# UTC so dates and timestamps never shift, and ANSI semantics. Skew splitting
+# is forced: several jobs remove exact repeats right after a join on the same
+# key, and without forcing, adaptive execution would leave a hot key's join
+# partition whole rather than add the exchange the split needs.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
