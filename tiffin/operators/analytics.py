@@ -7,7 +7,7 @@ partial aggregation before any row is shuffled to a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions import calendar
@@ -183,25 +183,36 @@ def delivery_performance(orders: DataFrame, late_minutes: int = LATE_MINUTES) ->
                       share_pct(F.col("_late"), F.col("_dn")).alias("late_share"))
 
 
-def customer_retention(orders: DataFrame) -> DataFrame:
-    """Monthly cohort retention.
+def customer_retention(orders: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+    """Monthly cohort retention, optionally per diet profile.
 
     A customer's cohort is the 'yyyy-MM' month of their first order. For each
     cohort and each month offset since it (0 = the first month), customers
     counts the cohort's customers who ordered in that month; retention_pct =
     customers / cohort_size x 100 (1 dp). Orders are first reduced to distinct
-    (customer, month) pairs, so a heavy customer adds one row per month.
+    (customer, month) pairs, so a heavy customer adds one row per month. With
+    ``customers``, cohorts are split by diet profile (customers missing from
+    that table are left out).
     """
     months = (orders.filter(F.col("customer_id").isNotNull())
               .select("customer_id", F.trunc("order_date", "month").alias("month"))
               .distinct())
     first = months.groupBy("customer_id").agg(F.min("month").alias("cohort"))
-    cohort_size = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    keys = ["cohort"]
+    if customers is not None:
+        first = first.join(customers.select("customer_id", "diet_profile"), "customer_id")
+        keys = ["diet_profile", "cohort"]
     active = (months.join(first, "customer_id")
-              .select("cohort", F.months_between("month", "cohort").cast("int")
+              .select(*keys, F.months_between("month", "cohort").cast("int")
                       .alias("months_since"))
-              .groupBy("cohort", "months_since").agg(F.count(F.lit(1)).alias("customers")))
-    return (active.join(cohort_size, "cohort")
-            .select(calendar.month_year(F.col("cohort")).alias("cohort_month"),
+              .groupBy(*keys, "months_since").agg(F.count(F.lit(1)).alias("customers")))
+    # Every customer is active in their first month, so the cohort size is the
+    # month-0 count; the window spans one cohort's month offsets only.
+    cohort = Window.partitionBy(*keys)
+    sized = active.withColumn("cohort_size", F.max(
+        F.when(F.col("months_since") == 0, F.col("customers"))).over(cohort))
+    return (sized
+            .select(*[k for k in keys if k != "cohort"],
+                    calendar.month_year(F.col("cohort")).alias("cohort_month"),
                     F.col("months_since").cast("int"), "customers", "cohort_size",
                     share_pct(F.col("customers"), F.col("cohort_size")).alias("retention_pct")))

@@ -173,3 +173,38 @@ def order_log_lines(log: DataFrame, aliases: DataFrame, items: DataFrame, season
         "order_date", calendar.slot_of_hour(F.hour("order_ts"), None).alias("meal_slot"),
         "veg_season_tag", "is_fasting_eligible", "is_veg_order", "order_amount")
     return staged, quarantine
+
+
+def log_amount_check(log: DataFrame, aliases: DataFrame, items: DataFrame) -> DataFrame:
+    """Reconcile each distinct valid log row's amount with its dishes' list prices.
+
+    One row per distinct valid log row: order_id, order_ts, order_amount,
+    dishes (its lines), priced_dishes (lines whose clean name is a catalogue
+    dish), catalog_total (sum of those list prices), difference =
+    order_amount - catalog_total, and status: 'unpriced_dish' when a line has
+    no catalogue price, else 'equal', 'above' or 'below'. The lines of a row
+    depend only on its dish-list text, so totals are computed once per
+    distinct text and joined back.
+    """
+    valid, _ = filter_valid_log_rows(dedupe_order_log(log))
+    lists = valid.select("items_array_str").distinct()
+    lines = sanitize_item_names(explode_item_list(
+        lists.withColumn("order_id", F.lit(None).cast("string")), keep=("items_array_str",)),
+        aliases, items)
+    prices = items.select(F.col("item_name").alias("clean_dish_name"),
+                          F.col("price").alias("_list_price"))
+    totals = (lines.join(prices, "clean_dish_name", "left").groupBy("items_array_str")
+              .agg(F.count(F.lit(1)).alias("dishes"),
+                   F.count("_list_price").alias("priced_dishes"),
+                   F.sum("_list_price").alias("_total")))
+    joined = valid.join(totals, "items_array_str")
+    total = F.coalesce(F.col("_total"), F.lit(0)).cast("decimal(18,2)")
+    difference = (F.col("order_amount") - total).cast("decimal(18,2)")
+    status = (F.when(F.col("priced_dishes") < F.col("dishes"), F.lit("unpriced_dish"))
+              .when(difference == 0, F.lit("equal"))
+              .when(difference > 0, F.lit("above"))
+              .otherwise(F.lit("below")))
+    return joined.select("order_id", "order_ts", "order_amount",
+                         F.col("dishes").cast("bigint"), F.col("priced_dishes").cast("bigint"),
+                         total.alias("catalog_total"), difference.alias("difference"),
+                         status.alias("status"))

@@ -530,3 +530,16 @@ def delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
 def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly cohort retention of customers by first-order month."""
     return analytics.customer_retention(_t(spark, folder, "fact_orders"))
+
+
+def customer_retention_by_diet(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly cohort retention split by the customers' diet profile."""
+    return analytics.customer_retention(_t(spark, folder, "fact_orders"),
+                                        _t(spark, folder, "dim_customer"))
+
+
+def log_amount_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged order amounts reconciled with the list prices of their dishes."""
+    return order_log.log_amount_check(_t(spark, folder, "order_log"),
+                                      _t(spark, folder, "dish_aliases"),
+                                      _t(spark, folder, "dim_food_item"))
