@@ -127,3 +127,23 @@ def test_sanitize_and_fasting_tags(spark):
     assert tagged[("ORD3", 1)].is_fasting_eligible and tagged[("ORD3", 1)].is_veg_order == 1
     assert tagged[("ORD2", 1)].veg_season_tag == "Shravan"
     assert tagged[("ORD1", 1)].is_veg_order == 0 and not tagged[("ORD1", 1)].is_fasting_eligible
+
+
+def test_log_amount_check_statuses(spark):
+    # Made-up log rows: exact amount, above, below, and one unknown dish.
+    log = table(spark, "order_log", [
+        ("A1", "x", "2025-01-01 10:00", "Gulab Jamun, Plain Naan", "90.00"),
+        ("A2", "x", "2025-01-01 10:00", "gulab jamun", "70"),
+        ("A3", "x", "2025-01-01 10:00", "Gulab Jamun", "Rs. 50"),
+        ("A4", "x", "2025-01-01 10:00", "Mystery Dish, Gulab Jamun", "100"),
+        ("A4", "x", "2025-01-01 10:00", "Mystery Dish, Gulab Jamun", "100"),
+    ])
+    aliases = table(spark, "dish_aliases", [])
+    items = table(spark, "dim_food_item", ITEMS)
+    got = {r.order_id: (r.dishes, r.priced_dishes, str(r.catalog_total), str(r.difference),
+                        r.status)
+           for r in order_log.log_amount_check(log, aliases, items).collect()}
+    assert got == {"A1": (2, 2, "90.00", "0.00", "equal"),
+                   "A2": (1, 1, "60.00", "10.00", "above"),
+                   "A3": (1, 1, "60.00", "-10.00", "below"),
+                   "A4": (2, 1, "60.00", "40.00", "unpriced_dish")}

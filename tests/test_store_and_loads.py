@@ -159,3 +159,16 @@ def test_type_check_names_wrong_columns(spark):
     assert sorted(warehouse.type_mismatches({"dim_restaurant": bad})) == [
         "dim_restaurant.city: missing",
         "dim_restaurant.total_ratings: string instead of int"]
+
+
+def test_rules_import_reads_both_list_forms(spark, scratch):
+    import os
+    os.makedirs(f"{scratch}/r")
+    # Made-up exported rules for the test.
+    with open(f"{scratch}/r/rules.csv", "w") as f:
+        f.write("antecedents,consequents,basket_count,support,confidence,lift\n"
+                '"[""Dosa, Masala""]","[""Tea""]",5,0.123456,0.5,2.0\n'
+                '"Idli, Vada",Tea,3,0.1,0.25,1.5\n')
+    got = {tuple(r.antecedents): (r.consequents, r.support)
+           for r in loads.rules_from_csv(spark, f"{scratch}/r").collect()}
+    assert got == {("Dosa, Masala",): (["Tea"], 0.1235), ("Idli", "Vada"): (["Tea"], 0.1)}
