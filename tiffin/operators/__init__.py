@@ -1,0 +1,2 @@
+"""Relational building blocks over DataFrames: cleaning, star build, aggregates,
+rankings, baskets and rules, segments, catalogue and order-log cleaning."""

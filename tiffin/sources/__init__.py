@@ -1,0 +1 @@
+"""Table schemas, readers, CSV and JDBC sources and sinks, and the versioned table store."""
