@@ -172,3 +172,27 @@ def test_rules_import_reads_both_list_forms(spark, scratch):
     got = {tuple(r.antecedents): (r.consequents, r.support)
            for r in loads.rules_from_csv(spark, f"{scratch}/r").collect()}
     assert got == {("Dosa, Masala",): (["Tea"], 0.1235), ("Idli", "Vada"): (["Tea"], 0.1)}
+
+
+def test_refresh_keeps_rules_when_none_are_found(spark, sf001, scratch):
+    from tiffin.plans import refresh
+    star = read_star(spark, sf001)
+    target = f"{scratch}/results"
+    first = refresh.refresh_analytics(star, target).collect()
+    assert first and all(r.updated_at is not None for r in first)
+    # A support no dish set reaches: mining finds nothing, the stored rules stay.
+    again = refresh.refresh_analytics(star, target, min_support=1.0).collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, first))
+    store = TableStore(spark, target)
+    assert store.read("segments").count() > 0
+
+
+def test_skipped_load_still_creates_missing_tables(spark, sf001, scratch):
+    source = read_star(spark, sf001).as_dict()
+    target = f"{scratch}/t"
+    loads.load_star_if_empty({"fact_orders": source["fact_orders"]}, target)
+    loads.load_star_if_empty(source, target)
+    store = TableStore(spark, target)
+    assert store.read("fact_orders").count() == source["fact_orders"].count()
+    assert store.read("dim_customer").count() == 0
+    assert store.read("dim_customer").columns == source["dim_customer"].columns
