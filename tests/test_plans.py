@@ -14,6 +14,8 @@ JOB_NAMES = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
                    if not n.startswith("_") and f.__module__ == jobs.__name__)
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas",
                 "MapInPandas", "PythonMapInArrow")
+# Joins that pair every row with every row of the other side.
+PAIRING_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
 
 def _plan(df) -> str:
@@ -24,10 +26,10 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize("name", JOB_NAMES)
-def test_no_python_in_plan(spark, name):
+def test_no_python_or_pairing_joins_in_plan(spark, name):
     df = getattr(jobs, name)(spark, os.path.join(data_root(), "sf0.001"))
     plan = _plan(df)
-    assert not [node for node in PYTHON_NODES if node in plan]
+    assert not [node for node in PYTHON_NODES + PAIRING_JOINS if node in plan]
 
 
 def test_scans_are_pruned(spark):
