@@ -14,6 +14,9 @@ complete; a run stopped before that leaves folders no record names, which
 readers never see. Readers take, per table, the newest replacing version and
 the appends after it. Nothing is ever deleted, so readers of an older
 version keep working while a new one is published.
+
+Version numbers assume one writer per store at a time (a scheduled job or
+a load); concurrent writers need an outside lock.
 """
 
 from __future__ import annotations
