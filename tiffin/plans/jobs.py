@@ -2,7 +2,10 @@
 
 Each job reads the tables it needs from a data folder (one
 ``<table>.parquet`` per table) and runs the operators with their default
-parameters. Jobs are lazy: they return a DataFrame and never collect rows.
+parameters. Jobs return a DataFrame and never bring data rows to the driver.
+Mining jobs fit their models when called; jobs whose purpose includes an
+output (a CSV or JSON file, a stored table) write it into a new folder under
+the shared checkpoint folder and return what they wrote.
 """
 
 from __future__ import annotations
