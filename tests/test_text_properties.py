@@ -14,19 +14,30 @@ PIECES = st.sampled_from(["1", "2.5", "0", "12", ",", "+", "K", " ratings", " ",
 TEXTS = st.one_of(st.none(), st.lists(PIECES, max_size=5).map("".join))
 
 
+INT_MAX = 2**31 - 1
+
+
+def fits_int(value: int) -> bool:
+    return -INT_MAX - 1 <= value <= INT_MAX
+
+
 def rating_count_rule(s):
+    """The rating-count rule, for a 32-bit INT column."""
     if s is None:
         return 500
     t = s.replace("+", "").replace(",", "").replace(" ratings", "").strip(" ")
     if "K" in t:
         rest = t.replace("K", "").strip(" ")
         try:
-            return int(float(rest) * 1000) if rest and all(
-                c in string.digits + ".-" for c in rest) else 1000
+            value = int(float(rest) * 1000) if rest and all(
+                c in string.digits + ".-" for c in rest) else None
         except ValueError:
-            return 1000
+            value = None
+        return value if value is not None and fits_int(value) else 1000
     body = t[1:] if t.startswith("-") else t
-    return int(t) if body.isdigit() and body.isascii() and len(body) <= 9 else 500
+    if body.isdigit() and body.isascii() and fits_int(int(t)):
+        return int(t)
+    return 500
 
 
 def rating_rule(s):
@@ -39,7 +50,8 @@ def rating_rule(s):
 
 
 def cost_rule(s):
-    return int(s) if s is not None and s.isascii() and s.isdigit() and len(s) <= 9 else 350
+    ok = s is not None and s.isascii() and s.isdigit() and fits_int(int(s))
+    return int(s) if ok else 350
 
 
 @settings(max_examples=25, deadline=None)
@@ -69,3 +81,25 @@ def test_explode_pieces_rule(spark, parts):
            order_log.explode_item_list(df).orderBy("item_sequence").collect()]
     kept = [p for p in raw.split(",") if p.replace(" ", "").replace('"', "") != ""]
     assert got == list(enumerate(kept, start=1))
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet="0123456789:+- ", max_size=14)),
+                min_size=1, max_size=40))
+def test_clock_slot_rule(spark, values):
+    from tiffin.functions import calendar
+
+    def rule(t):
+        if t is None:
+            return "Evening"
+        head = t.split(":")[0].replace(" ", "")
+        body = head[1:] if head[:1] in "+-" else head
+        if not (body.isdigit() and body.isascii()):
+            return "Evening"
+        hour = int(head)
+        return ("Morning" if 5 <= hour < 11 else "Afternoon" if 11 <= hour < 16
+                else "Evening" if 16 <= hour < 21 else "Night")
+
+    df = spark.createDataFrame([(v,) for v in values], "t string")
+    got = [r.s for r in df.select(calendar.slot_of_clock_text(F.col("t")).alias("s")).collect()]
+    assert got == [rule(v) for v in values]

@@ -53,6 +53,12 @@ def slot_of_clock_text(text: Column) -> Column:
                         "Evening")
 
 
+# Stands in for a whole number too large for an INT: like any out-of-range
+# hour it falls in the Night slot.
+_HUGE_HOUR = 99
+
+
 def int_or_null(text: Column) -> Column:
     """A whole-number text ('7', '+7', '-7') as an INT, anything else null."""
-    return F.when(text.rlike(r"^[+-]?[0-9]{1,9}$"), text.cast("int"))
+    return F.when(text.rlike(r"^[+-]?[0-9]+$"),
+                  F.coalesce(text.try_cast("int"), F.lit(_HUGE_HOUR)))

@@ -38,16 +38,18 @@ def parse_rating_count(text: Column) -> Column:
                                          F.lit(","), F.lit("")),
                                F.lit(" ratings"), F.lit("")))
     thousands = F.trim(F.replace(cleaned, F.lit("K"), F.lit(""))).try_cast("double")
+    # A count that does not fit the INT column counts as unreadable.
     k_value = F.coalesce((thousands * F.lit(1000.0)).try_cast("int"),
                          F.lit(DEFAULT_K_RATING_COUNT))
-    plain = F.when(cleaned.rlike(r"^-?[0-9]{1,9}$"), cleaned.cast("int"))
+    plain = F.when(cleaned.rlike(r"^-?[0-9]+$"), cleaned.try_cast("int"))
     return (F.when(cleaned.contains("K"), k_value)
             .otherwise(F.coalesce(plain, F.lit(DEFAULT_RATING_COUNT))))
 
 
 def parse_cost(text: Column, default: int = DEFAULT_COST) -> Column:
-    """Cost for two when the text is all ASCII digits ('300'), else ``default``."""
-    return F.coalesce(F.when(text.rlike(r"^[0-9]{1,9}$"), text.cast("int")), F.lit(default))
+    """Cost for two when the text is all ASCII digits ('300') and fits an INT,
+    else ``default``."""
+    return F.coalesce(F.when(text.rlike(r"^[0-9]+$"), text.try_cast("int")), F.lit(default))
 
 
 def first_of_list(text: Column, sep: str = ",") -> Column:

@@ -7,8 +7,8 @@ c AS (
        CASE WHEN regexp_full_match(coalesce(rating, ''), '([0-9]+\.?[0-9]*|\.[0-9]+)') AND CAST(rating AS DOUBLE) > 0
             THEN CAST(rating AS DOUBLE) ELSE 4.2 END AS rating,
        CASE WHEN rc LIKE '%K%' THEN coalesce(CAST(trunc(TRY_CAST(trim(replace(rc, 'K', '')) AS DOUBLE) * 1000) AS INTEGER), 1000)
-            WHEN regexp_full_match(coalesce(rc, ''), '-?[0-9]{1,9}') THEN CAST(rc AS INTEGER) ELSE 500 END AS rating_count,
-       CASE WHEN regexp_full_match(coalesce(cost, ''), '[0-9]{1,9}') THEN CAST(cost AS INTEGER) ELSE 350 END AS cost,
+            WHEN regexp_full_match(coalesce(rc, ''), '-?[0-9]+') THEN coalesce(TRY_CAST(rc AS INTEGER), 500) ELSE 500 END AS rating_count,
+       CASE WHEN regexp_full_match(coalesce(cost, ''), '[0-9]+') THEN coalesce(TRY_CAST(cost AS INTEGER), 350) ELSE 350 END AS cost,
        split_part(cuisine, ',', 1) AS cuisine, subcity
   FROM (SELECT *, trim(replace(replace(replace(rating_count, '+', ''), ',', ''), ' ratings', '')) AS rc FROM f)),
 p AS (SELECT *, row_number() OVER (ORDER BY position) AS k FROM partners),

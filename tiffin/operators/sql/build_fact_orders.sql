@@ -13,8 +13,8 @@ agg AS (
 tagged AS (
   SELECT a.*, coalesce((SELECT s.veg_season_tag FROM seasons s WHERE a.order_date BETWEEN s.start_date AND s.end_date
                         ORDER BY s.priority LIMIT 1), 'Regular') AS tag,
-         TRY_CAST(CASE WHEN regexp_full_match(replace(split_part(a.order_time, ':', 1), ' ', ''), '[+-]?[0-9]{1,9}')
-                       THEN replace(split_part(a.order_time, ':', 1), ' ', '') END AS INTEGER) AS hr
+         CASE WHEN regexp_full_match(replace(split_part(a.order_time, ':', 1), ' ', ''), '[+-]?[0-9]+')
+              THEN coalesce(TRY_CAST(replace(split_part(a.order_time, ':', 1), ' ', '') AS INTEGER), 99) END AS hr
   FROM agg a),
 pr AS (
   SELECT t.*, CAST(gross AS DECIMAL(18,2)) AS g,
