@@ -21,7 +21,8 @@ def test_clean_listings_parses_dirty_fields(spark):
         ("G", "4.9", "100", "999", "Chinese", "W", 8),  # a later, cleaner row is ignored
         ("H", "4.5", "many ratings", "100", "Bakery", "Z", 9),
     ]
-    got = {r.restaurant: r for r in cleaning.clean_listings(table(spark, "listings", rows)).collect()}
+    cleaned = cleaning.clean_listings(table(spark, "listings", rows))
+    got = {r.restaurant: r for r in cleaned.collect()}
     assert (got["A"].rating, got["A"].rating_count, got["A"].cost, got["A"].cuisine) == (
         3.9, 1000, 300, "Chinese")
     assert (got["B"].rating, got["B"].rating_count, got["B"].cost, got["B"].cuisine) == (

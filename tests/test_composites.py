@@ -88,7 +88,8 @@ def test_bundle_sections_match_queries(spark, sf001):
     assert len(doc["market_basket_rules"]) == jobs.top_rules(spark, sf001).count()
     months = {(r.month_name, r.rank): r.item_name for r in
               jobs.top_items_by_month(spark, sf001).collect()}
-    assert {(x["month_name"], x["rank"]): x["item_name"] for x in doc["top_items_by_month"]} == months
+    leaders = {(x["month_name"], x["rank"]): x["item_name"] for x in doc["top_items_by_month"]}
+    assert leaders == months
 
 
 def test_frequent_itemsets_match_brute_force_on_tables(spark, sf001):

@@ -48,9 +48,12 @@ def test_pair_rule_example(spark):
 
 def test_baskets_top_n_drops_orders(spark):
     items = table(spark, "fact_order_items", [
-        (1, 1, 1, 1, Decimal("1.00"), Decimal("1.00")), (2, 1, 2, 1, Decimal("1.00"), Decimal("1.00")),
-        (3, 2, 1, 1, Decimal("1.00"), Decimal("1.00")), (4, 2, 2, 1, Decimal("1.00"), Decimal("1.00")),
-        (5, 3, 1, 1, Decimal("1.00"), Decimal("1.00")), (6, 4, 3, 1, Decimal("1.00"), Decimal("1.00")),
+        (1, 1, 1, 1, Decimal("1.00"), Decimal("1.00")),
+        (2, 1, 2, 1, Decimal("1.00"), Decimal("1.00")),
+        (3, 2, 1, 1, Decimal("1.00"), Decimal("1.00")),
+        (4, 2, 2, 1, Decimal("1.00"), Decimal("1.00")),
+        (5, 3, 1, 1, Decimal("1.00"), Decimal("1.00")),
+        (6, 4, 3, 1, Decimal("1.00"), Decimal("1.00")),
         (6, 4, 3, 1, Decimal("1.00"), Decimal("1.00")),  # an exact repeat counts once
         (7, 5, 3, 0, Decimal("1.00"), Decimal("0.00")),  # zero quantity: not in the basket
     ])
@@ -73,7 +76,8 @@ def test_frequent_itemsets_match_brute_force(spark):
     sets = [set(rng.sample(dishes, rng.randint(1, 5))) for _ in range(200)]
     got = {tuple(r.items): r.basket_count
            for r in baskets.frequent_itemsets(_baskets(spark, sets), 0.05).collect()}
-    want = {k: v for k, v in _brute_counts(sets).items() if Fraction(v, len(sets)) >= Fraction(1, 20)}
+    want = {k: v for k, v in _brute_counts(sets).items()
+            if Fraction(v, len(sets)) >= Fraction(1, 20)}
     assert got == want
 
 

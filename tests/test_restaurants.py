@@ -22,8 +22,10 @@ def _order(oid, rid, slot, date, veg=1, cid=1):
 def test_restaurant_without_orders_gets_defaults(spark):
     dims = table(spark, "dim_restaurant", REST)
     orders = table(spark, "fact_orders", [
-        _order(1, 1, "Morning", dt.date(2024, 1, 1)), _order(2, 1, "Late Night", dt.date(2023, 12, 1)),
-        _order(3, 1, None, dt.date(2025, 1, 6), veg=0, cid=2), _order(4, 1, "Morning", dt.date(2024, 1, 2))])
+        _order(1, 1, "Morning", dt.date(2024, 1, 1)),
+        _order(2, 1, "Late Night", dt.date(2023, 12, 1)),
+        _order(3, 1, None, dt.date(2025, 1, 6), veg=0, cid=2),
+        _order(4, 1, "Morning", dt.date(2024, 1, 2))])
     empty_lines = spark.createDataFrame([], "restaurant_id long, veg_flag string, quantity int")
     kpis = {r.restaurant_id: r for r in
             restaurants.restaurant_kpis(orders, empty_lines, dims).collect()}

@@ -71,7 +71,8 @@ def test_export_round_trip_keeps_nulls_and_empty_strings(spark, scratch):
     counts, folder = loads.export_star({"dim_customer": dims}, f"{scratch}/out")
     assert counts.collect()[0].rows == 3
     back = csv_io.read_exported(spark, folder, "dim_customer")
-    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, dims.collect()), key=str)
+    assert (sorted(map(tuple, back.collect()), key=str)
+            == sorted(map(tuple, dims.collect()), key=str))
 
 
 def test_csv_ingest_positions_and_quarantine(spark, scratch):
