@@ -197,3 +197,18 @@ def test_skipped_load_still_creates_missing_tables(spark, sf001, scratch):
     assert store.read("fact_orders").count() == source["fact_orders"].count()
     assert store.read("dim_customer").count() == 0
     assert store.read("dim_customer").columns == source["dim_customer"].columns
+
+
+def test_order_log_load_counts_add_up(spark, sf001, scratch):
+    from tiffin.operators import order_log
+    from tiffin.sources.tables import read_table
+    log = read_table(spark, sf001, "order_log")
+    load = etl.order_log_etl(log, read_table(spark, sf001, "dish_aliases"),
+                             read_table(spark, sf001, "dim_food_item"),
+                             read_table(spark, sf001, "seasons"), f"{scratch}/log")
+    steps = {r.step: r.rows for r in load.steps.collect()}
+    assert steps["read"] == log.count()
+    assert steps["dedupe_order_log"] == order_log.dedupe_order_log(log).count()
+    assert steps["filter_valid_log_rows"] + steps["quarantine"] == steps["dedupe_order_log"]
+    assert steps["staged_lines"] == load.staged_lines().count()
+    assert load.quarantine().filter(F.col("reason").isNull()).count() == 0
