@@ -12,6 +12,9 @@ from tiffin.llm.components import staged
 from tiffin.llm.id_files import read_id_files, write_id_files
 from tiffin.llm.language import identify_languages, train_languages
 from tiffin.llm.mixing import mix_sources, n_words
+from tiffin.llm.near_text import near_duplicates
+from tiffin.llm.near_vectors import near_vectors
+from tiffin.llm.nearest import highest_products
 from tiffin.llm.packing import pack_documents
 from tiffin.llm.tokens import tokenizer_definition
 from tiffin.llm.toxicity import score_toxicity, train_toxicity
@@ -87,3 +90,18 @@ def chat_digests(turns: DataFrame) -> DataFrame:
             t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")).alias("turns_sha256"),
         F.length(learned).cast("long").alias("loss_chars"), sha256(learned).alias("loss_sha256"),
         F.col("conv_id.chars").alias("formatted_chars"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents that share three quarters of their five-word sequences."""
+    return near_duplicates(_table(spark, folder, "documents"), width=5, percent=75)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Link all embeddings of equal label with a cosine of at least 0.93."""
+    return near_vectors(_table(spark, folder, "embeddings"), cosine=0.93)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products of every 50th embedding with all others."""
+    return highest_products(_table(spark, folder, "embeddings"), every=50, k=5)

@@ -21,8 +21,8 @@ PRIOR_WORDS = 10_000.0
 LEAST_SCORE = 1.0
 # Every ordinary word between two toxic ones costs a passage this much.
 GAP = 0.05
-# Clean texts may show evidence this strong once in so many texts.
-SIGNIFICANCE = 1000.0
+# At most one in so many clean texts may show enough evidence for a score of 0.5.
+SIGNIFICANCE = 20.0
 ADDED = "passages array<struct<first_word: int, n_words: int, score: double>>, score double"
 
 
@@ -123,7 +123,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     clean text of N words has N * exp(-S) runs of score S or more by chance.
     A run is significant where that is below 1; the logarithms of these
     expectations add up to the evidence, and ``score`` is 0.5 where clean
-    texts reach it once in a thousand. Null and empty texts score near 0.
+    texts reach it once in twenty at most. Null and empty texts score below 0.05.
     """
     docs = docs.drop("passages", "score")
     shared = docs.sparkSession.sparkContext.broadcast(model)
