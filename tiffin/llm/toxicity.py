@@ -17,7 +17,7 @@ from tiffin.llm.text import PUNCTUATION, slices, word_hashes, words
 
 LABELLED_TEXTS = 50_000
 LEXICON_WORDS = 1 << 16
-PRIOR_WORDS = 10_000.0
+PRIOR_SHARE = 0.01
 LEAST_SCORE = 1.0
 # Every ordinary word between two toxic ones costs a passage this much.
 GAP = 0.05
@@ -40,7 +40,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` ``doc_id`` and ``toxic``
     (0, 1 or null). Learns from at most 50,000 labelled documents, chosen by a
     hash of their id; equal texts count once, and so does a word within a text.
-    The prior is the share of a word in all these texts times 10,000 words. A
+    The prior holds all these texts with a weight of one per cent. A
     word's score is the log-odds less one standard deviation, so rare words
     need clear evidence. At most the 65,536 highest scores above 1 are kept.
     """
@@ -72,10 +72,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
                   .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "words")
     totals = seen.agg(F.sum("toxic"), F.sum("clean")).first()
     n_toxic, n_clean = (float(x or 0) for x in totals)
-    prior = PRIOR_WORDS * (F.col("toxic") + F.col("clean")) / F.lit(max(1.0, n_toxic + n_clean))
+    prior = PRIOR_SHARE * (F.col("toxic") + F.col("clean"))
+    all_prior = PRIOR_SHARE * (n_toxic + n_clean)
 
     def odds(n: str, total: float) -> F.Column:
-        return F.log((F.col(n) + prior) / (F.lit(total + PRIOR_WORDS) - F.col(n) - prior))
+        return F.log((F.col(n) + prior) / (F.lit(total + all_prior + 1) - F.col(n) - prior))
 
     spread = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
     kept = (seen.where("toxic > 0")
