@@ -12,13 +12,13 @@ from tiffin.operators.ids import assign_dense_ids
 from tests.helpers import table
 
 
-@pytest.mark.parametrize("parts,single", [(1, 0), (3, 0), (17, 0), (5, 10_000)])
-def test_dense_ids_follow_sort_order(spark, parts, single):
+@pytest.mark.parametrize("parts", [1, 3, 17])
+def test_dense_ids_follow_sort_order(spark, parts):
     rng = random.Random(parts)
     keys = [(rng.randint(0, 50), i) for i in range(500)]
     rng.shuffle(keys)
     df = spark.createDataFrame(keys, "a long, b long").repartition(parts)
-    numbered = assign_dense_ids(df, ["a", "b"], "n", single_task_rows=single)
+    numbered = assign_dense_ids(df, ["a", "b"], "n", num_partitions=parts)
     got = sorted((r.a, r.b, r.n) for r in numbered.collect())
     assert [n for _, _, n in got] == list(range(1, 501))
 

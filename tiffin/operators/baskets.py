@@ -111,15 +111,21 @@ def _wide(count: Column) -> Column:
 def pair_rules(baskets: DataFrame, min_support: float = 0.0001, min_confidence: float = 0.05,
                min_lift: float = 1.05) -> DataFrame:
     """Directed one-dish-to-one-dish rules A -> B meeting all three thresholds."""
-    sets, n_baskets = mine_itemsets(baskets, min_support, max_len=2)
+    n_baskets = baskets.count()
     n = F.lit(n_baskets)
-    singles = sets.filter(F.size("items") == 1).select(F.col("items")[0].alias("_dish"),
-                                                       F.col("basket_count").alias("_c"))
-    pairs = sets.filter(F.size("items") == 2)
-    directed = pairs.select(F.col("items")[0].alias("antecedent"),
-                            F.col("items")[1].alias("consequent"), "basket_count").unionByName(
-        pairs.select(F.col("items")[1].alias("antecedent"),
-                     F.col("items")[0].alias("consequent"), "basket_count"))
+    dishes = F.array_distinct("items")
+    singles = (baskets.select(F.explode(dishes).alias("_dish")).groupBy("_dish")
+               .agg(F.count(F.lit(1)).alias("_c"))
+               .filter(_at_least(F.col("_c"), n, min_support)))
+    # Every basket lists its own pairs once, in both directions; they are
+    # counted before they are shuffled.
+    both = F.flatten(F.transform(dishes, lambda x: F.transform(
+        F.filter(dishes, lambda y: y != x),
+        lambda y: F.struct(x.alias("antecedent"), y.alias("consequent")))))
+    directed = (baskets.select(F.explode(both).alias("_pair"))
+                .groupBy("_pair.antecedent", "_pair.consequent")
+                .agg(F.count(F.lit(1)).alias("basket_count"))
+                .filter(_at_least(F.col("basket_count"), n, min_support)))
     a = singles.select(F.col("_dish").alias("antecedent"), F.col("_c").alias("_ca"))
     b = singles.select(F.col("_dish").alias("consequent"), F.col("_c").alias("_cb"))
     rules = directed.join(a, "antecedent").join(b, "consequent")

@@ -1,13 +1,12 @@
 """Gap-free surrogate keys numbered in a sort order.
 
-``row_number()`` over an unpartitioned window pulls every row into a single
-task, so it is used only when a count has just shown the input to be small.
-Otherwise rows are range-partitioned on the sort key and sorted inside each
-partition; each row's position inside its partition plus the number of rows
-in all earlier partitions gives its global number. The sorted data is
-checkpointed to the shared checkpoint folder first, so that the counted
-partitions and the numbered partitions are the same rows even if a task or an
-executor is lost and recomputed.
+``row_number()`` over an unpartitioned window would pull every row into a
+single task. Instead rows are range-partitioned on the sort key and sorted
+inside each partition; each row's position inside its partition plus the
+number of rows in all earlier partitions gives its global number. The sorted
+data is checkpointed to the shared checkpoint folder first, so that the
+counted partitions and the numbered partitions are the same rows even if a
+task or an executor is lost and recomputed.
 """
 
 from __future__ import annotations
@@ -19,25 +18,13 @@ from tiffin.session import checkpoint_dir
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33.
 
-# Inputs with at most this many rows (checked by a count) are numbered by one
-# sorted window in a single task; larger inputs take the distributed path.
-SINGLE_TASK_ROWS = 500_000
-
-
 def assign_dense_ids(df: DataFrame, order_by: list[str], id_col: str, start: int = 1,
-                     num_partitions: int | None = None,
-                     single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                     num_partitions: int | None = None) -> DataFrame:
     """Add ``id_col`` numbering the rows ``start, start+1, ...`` by ``order_by``.
 
     The sort key must be unique per row; ties would be numbered in an
     arbitrary order.
     """
-    if single_task_rows > 0 and df.count() <= single_task_rows:
-        # Bounded by the count just taken, so one task holds at most
-        # single_task_rows rows.
-        order = Window.orderBy(*[F.col(c) for c in order_by])
-        return df.withColumn(id_col, (F.row_number().over(order) + F.lit(start - 1))
-                             .cast("bigint"))
     spark = df.sparkSession
     checkpoint_dir(spark)
     keys = [F.col(c) for c in order_by]
