@@ -1,6 +1,7 @@
 """Property tests: the column parsers agree with a plain reading of their rules."""
 
 import string
+from decimal import Decimal, InvalidOperation
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -29,9 +30,9 @@ def rating_count_rule(s):
     if "K" in t:
         rest = t.replace("K", "").strip(" ")
         try:
-            value = int(float(rest) * 1000) if rest and all(
+            value = int(Decimal(rest) * 1000) if rest and all(
                 c in string.digits + ".-" for c in rest) else None
-        except ValueError:
+        except InvalidOperation:
             value = None
         return value if value is not None and fits_int(value) else 1000
     body = t[1:] if t.startswith("-") else t

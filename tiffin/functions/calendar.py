@@ -60,5 +60,5 @@ _HUGE_HOUR = 99
 
 def int_or_null(text: Column) -> Column:
     """A whole-number text ('7', '+7', '-7') as an INT, anything else null."""
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"),
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"),
                   F.coalesce(text.try_cast("int"), F.lit(_HUGE_HOUR)))

@@ -22,7 +22,7 @@ def parse_rating(text: Column, default: float = DEFAULT_RATING) -> Column:
     Accepted: ASCII digits with at most one '.' and at least one digit.
     '--', 'NEW', '0', ' 4.1' (leading space) and null give the default.
     """
-    readable = text.rlike(r"^([0-9]+\.?[0-9]*|\.[0-9]+)$")
+    readable = text.rlike(r"^([0-9]+\.?[0-9]*|\.[0-9]+)\z")
     value = F.when(readable, text.try_cast("double"))
     return F.when(value > 0, value).otherwise(F.lit(default))
 
@@ -37,11 +37,11 @@ def parse_rating_count(text: Column) -> Column:
     cleaned = F.trim(F.replace(F.replace(F.replace(text, F.lit("+"), F.lit("")),
                                          F.lit(","), F.lit("")),
                                F.lit(" ratings"), F.lit("")))
-    thousands = F.trim(F.replace(cleaned, F.lit("K"), F.lit(""))).try_cast("double")
+    thousands = F.trim(F.replace(cleaned, F.lit("K"), F.lit(""))).try_cast("decimal(28,12)")
     # A count that does not fit the INT column counts as unreadable.
-    k_value = F.coalesce((thousands * F.lit(1000.0)).try_cast("int"),
+    k_value = F.coalesce((thousands * 1000).try_cast("int"),
                          F.lit(DEFAULT_K_RATING_COUNT))
-    plain = F.when(cleaned.rlike(r"^-?[0-9]+$"), cleaned.try_cast("int"))
+    plain = F.when(cleaned.rlike(r"^-?[0-9]+\z"), cleaned.try_cast("int"))
     return (F.when(cleaned.contains("K"), k_value)
             .otherwise(F.coalesce(plain, F.lit(DEFAULT_RATING_COUNT))))
 
@@ -49,7 +49,7 @@ def parse_rating_count(text: Column) -> Column:
 def parse_cost(text: Column, default: int = DEFAULT_COST) -> Column:
     """Cost for two when the text is all ASCII digits ('300') and fits an INT,
     else ``default``."""
-    return F.coalesce(F.when(text.rlike(r"^[0-9]+$"), text.try_cast("int")), F.lit(default))
+    return F.coalesce(F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("int")), F.lit(default))
 
 
 def first_of_list(text: Column, sep: str = ",") -> Column:

@@ -42,7 +42,7 @@ def parse_log_timestamp(text: Column) -> Column:
 def parse_amount(text: Column) -> Column:
     """Amounts such as '450.00', 'Rs. 450' or '1,250.00' as DECIMAL(18,2), else null."""
     body = F.trim(F.regexp_replace(F.trim(text), r"^Rs\.", ""))
-    readable = body.rlike(r"^([0-9]{1,3}(,[0-9]{3})+|[0-9]+)(\.[0-9]{1,2})?$")
+    readable = body.rlike(r"^([0-9]{1,3}(,[0-9]{3})+|[0-9]+)(\.[0-9]{1,2})?\z")
     return F.when(readable, F.replace(body, F.lit(","), F.lit("")).try_cast("decimal(18,2)"))
 
 
@@ -114,7 +114,7 @@ def sanitize_item_names(lines: DataFrame, aliases: DataFrame, items: DataFrame)
     dish_attrs = items.select(F.col("item_name").alias("clean_dish_name"), "category",
                               "veg_flag")
     joined = (lines.withColumn("_t", key)
-              .join(F.broadcast(alias_map), "_t", "left")
+              .join(alias_map, "_t", "left")
               .join(by_lower, "_t", "left")
               .withColumn("clean_dish_name",
                           F.coalesce(F.col("_alias_name"), F.col("_catalog_name"),
@@ -147,20 +147,24 @@ def tag_fasting_eligibility(valid: DataFrame, aliases: DataFrame, items: DataFra
     """Dish lines of valid log rows with season, fasting eligibility and veg-order flag.
 
     A line suits fasting when its dish is 'Veg' and the date is in a season.
-    The order is all-vegetarian when every line of the row is 'Veg'; since
-    the lines of a row are a function of its dish-list text, the flag is one
-    grouped aggregation per distinct list, joined back.
+    The order is all-vegetarian when every line of the row is 'Veg'. The lines
+    of a row depend only on its dish-list text, so each distinct list is split
+    and cleaned once and then joined to the rows that hold it.
     """
-    exploded = explode_item_list(valid, keep=("order_ts", "items_array_str", *keep))
-    clean = sanitize_item_names(exploded, aliases, items)
-    dated = tag_season(clean.withColumn("order_date", F.to_date("order_ts")), "order_date",
-                       seasons)
+    lists = valid.select("items_array_str", F.lit(None).cast("string").alias("order_id")).distinct()
+    clean = sanitize_item_names(explode_item_list(lists, keep=("items_array_str",)), aliases,
+                                items).drop("order_id")
     is_veg = F.coalesce(F.col("veg_flag") == "Veg", F.lit(False))
-    flags = dated.groupBy("items_array_str").agg(
+    parts = [c for c in clean.columns if c != "items_array_str"]
+    per_list = clean.groupBy("items_array_str").agg(
+        F.collect_list(F.struct(*parts)).alias("_dishes"),
         F.bool_and(is_veg).cast("int").alias("is_veg_order"))
-    return (dated.withColumn("is_fasting_eligible",
-                             is_veg & (F.col("veg_season_tag") != F.lit(REGULAR)))
-            .join(flags, "items_array_str"))
+    rows = tag_season(valid.select("order_id", "order_ts", "items_array_str", *keep)
+                      .withColumn("order_date", F.to_date("order_ts")), "order_date", seasons)
+    return (rows.join(per_list, "items_array_str").select("*", F.inline("_dishes"))
+            .drop("_dishes")
+            .withColumn("is_fasting_eligible",
+                        is_veg & (F.col("veg_season_tag") != F.lit(REGULAR))))
 
 
 def order_log_lines(log: DataFrame, aliases: DataFrame, items: DataFrame, seasons: DataFrame

@@ -30,8 +30,6 @@ def recommend(star: Star, pairings: DataFrame, search: str | None = None,
         catalog.search_items(star.dim_food_item, search), diet), mood)
     page = ranking.page_items(dishes, offset, limit)
     page_ids = page.select("item_id")
-    if limit:
-        page_ids = F.broadcast(page_ids)
     served_lines = lines.star_lines(star.fact_order_items.join(page_ids, "item_id", "left_semi"),
                                     star.fact_orders, None, ("restaurant_id",))
     served = restaurants.serving_restaurants(served_lines, star.dim_restaurant, serving_k)

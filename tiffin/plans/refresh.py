@@ -9,6 +9,7 @@ results are written first and committed together, so readers switch at once.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, Observation
@@ -16,16 +17,18 @@ from pyspark.sql import functions as F
 
 from tiffin.operators import baskets, segments
 from tiffin.sources import schemas
-from tiffin.sources.store import REPLACE, TableStore
+from tiffin.sources.store import REPLACE, TableStore, rows_observed
 from tiffin.sources.tables import Star
 
+_log = logging.getLogger(__name__)
+
 
 def refresh_analytics(star: Star, target: str, min_support: float = 0.01,
                       min_lift: float = 1.0) -> DataFrame:
     """Re-mine rules and recompute segments; returns the stored rules afterwards."""
     spark = star.fact_orders.sparkSession
     store = TableStore(spark, target)
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    started = dt.datetime.now(dt.timezone.utc)
     stamp = F.lit(started).cast("timestamp")
     run = f"{started:%Y%m%dT%H%M%S}-refresh-{uuid.uuid4().hex[:12]}"
     written = []
@@ -36,14 +39,14 @@ def refresh_analytics(star: Star, target: str, min_support: float = 0.01,
         rules = baskets.mine_rules(all_baskets, min_support, min_lift).withColumn(
             "updated_at", stamp).select(*schemas.columns_of("rules"))
         written.append(_stage(store, run, "rules", rules))
-    except Exception:  # mining failed: the stored rules stay
-        pass
+    except Exception:
+        _log.exception("Mining rules failed; the stored rules stay")
     try:
         segs = segments.customer_segments(star.fact_orders, star.dim_customer).withColumn(
             "updated_at", stamp).select(*schemas.columns_of("segments"))
         written.append(_stage(store, run, "segments", segs))
-    except Exception:  # clustering failed: the stored segments stay
-        pass
+    except Exception:
+        _log.exception("Clustering customers failed; the stored segments stay")
     kept = [w for w in written if w[0] == "segments" or w[3] > 0]
     if kept:
         store.commit(run, kept)
@@ -55,4 +58,4 @@ def _stage(store: TableStore, run: str, name: str, df: DataFrame):
     obs = Observation(f"{name}_{run}")
     path = f"{store.root}/data/{run}/{name}"
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-    return name, REPLACE, path, int(obs.get["rows"])
+    return name, REPLACE, path, rows_observed(obs)

@@ -45,26 +45,46 @@ def restore_empty_strings(df: DataFrame) -> DataFrame:
         for f in df.schema.fields])
 
 
+def _each_string(df: DataFrame, change) -> DataFrame:
+    return df.select(*[change(F.col(f.name)).alias(f.name) if isinstance(f.dataType, StringType)
+                       else F.col(f.name) for f in df.schema.fields])
+
+
+def escape_line_breaks(df: DataFrame) -> DataFrame:
+    r"""Write line breaks within strings as \n and \r, and backslashes twice, so that
+    every record stays on one line and large files can be split."""
+    return _each_string(df, lambda c: F.replace(F.replace(F.replace(
+        c, F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r")))
+
+
+def restore_line_breaks(df: DataFrame) -> DataFrame:
+    """Undo ``escape_line_breaks``."""
+    held = F.lit("\u0000")  # stands for a doubled backslash meanwhile
+    return _each_string(df, lambda c: F.replace(F.replace(F.replace(F.replace(
+        c, F.lit("\\\\"), held), F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")),
+        held, F.lit("\\")))
+
+
 def read_csv_with_positions(spark: SparkSession, path: str, schema: StructType,
-                            position_col: str = "src_order") -> tuple[DataFrame, DataFrame]:
+                            position_col: str = "src_order", multi_line: bool = False
+                            ) -> tuple[DataFrame, DataFrame]:
     """Read headered CSV files with ``schema``; number records in file order.
 
     Files are taken in name order and records in their order inside a file.
     Returns (rows, quarantine): rows carry ``position_col``; quarantined
-    records carry the file name, their position and the raw text.
+    records carry the file name, their position and the raw text. Set
+    ``multi_line`` for files whose quoted fields hold line breaks; each file
+    is then read by one task.
     """
     with_corrupt = StructType(schema.fields + [StructField(CORRUPT, StringType(), True)])
     raw = (_reader(spark)
            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
-           .option("enforceSchema", "true")
+           .option("enforceSchema", "true").option("multiLine", multi_line)
            .schema(with_corrupt).csv(path)
            .select("*", F.col("_metadata.file_name").alias("_file"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_in_block")))
-    # Row positions come from the scan, so the numbering always goes through
-    # the checkpointed path: counted and numbered rows are the same rows.
-    numbered = assign_dense_ids(raw, ["_file", "_block", "_in_block"], position_col,
-                                single_task_rows=0)
+    numbered = assign_dense_ids(raw, ["_file", "_block", "_in_block"], position_col)
     columns = [f.name for f in schema.fields]
     rows = restore_empty_strings(
         numbered.filter(F.col(CORRUPT).isNull()).select(*columns, position_col))
@@ -74,12 +94,13 @@ def read_csv_with_positions(spark: SparkSession, path: str, schema: StructType,
     return rows, quarantine
 
 
-def ingest_order_line_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+def ingest_order_line_files(spark: SparkSession, path: str, multi_line: bool = False
+                            ) -> tuple[DataFrame, DataFrame]:
     """Raw order-line CSV exports (without a position column) as typed rows with
     a fresh ``src_order``, plus quarantined malformed records."""
     declared = StructType([f for f in schemas.struct_of("order_lines").fields
                            if f.name != "src_order"])
-    return read_csv_with_positions(spark, path, declared)
+    return read_csv_with_positions(spark, path, declared, multi_line=multi_line)
 
 
 def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> int:
@@ -101,19 +122,20 @@ def export_tables(spark: SparkSession, tables: Mapping[str, DataFrame], out_fold
 
     Each call writes ``<out_folder>/<run>/<table>/``; the newest run is the
     current export and earlier runs are left untouched. Nulls are written as
-    empty fields and empty strings as ``""``, so they stay distinguishable.
+    empty fields and empty strings as ``""``, so they stay distinguishable;
+    line breaks within strings are escaped.
     Returns (table_name, rows) and the export folder.
     """
-    run = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    run = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     folder = f"{out_folder.rstrip('/')}/{run}"
-    counts = [(name, write_csv(df, f"{folder}/{name}")) for name, df in tables.items()]
+    counts = [(name, write_csv(escape_line_breaks(df), f"{folder}/{name}")) for name, df in tables.items()]
     return spark.createDataFrame(counts, "table_name STRING, rows BIGINT"), folder
 
 
 def read_exported(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one exported table back with its declared schema."""
-    return restore_empty_strings(_reader(spark).schema(schemas.TABLES[name]).csv(
-        f"{folder.rstrip('/')}/{name}"))
+    return restore_line_breaks(restore_empty_strings(_reader(spark).schema(
+        schemas.TABLES[name]).csv(f"{folder.rstrip('/')}/{name}")))
 
 
 RAW_KINDS = ("order_lines", "listings")

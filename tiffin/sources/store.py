@@ -25,6 +25,7 @@ import datetime as dt
 import uuid
 from collections.abc import Mapping
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,18 @@ REPLACE = "replace"
 APPEND = "append"
 
 
+def rows_observed(obs: Observation) -> int:
+    """The ``rows`` that an observation counted.
+
+    The planner drops branches it knows to be empty together with their
+    observation, which then fails to report; that counts as no rows.
+    """
+    try:
+        return int(obs.get["rows"])
+    except Py4JJavaError:
+        return 0
+
+
 class TableStore:
     """A folder of tables with versioned, all-or-nothing publishing."""
 
@@ -95,14 +108,14 @@ class TableStore:
             path = f"{self.root}/data/{run}/{name}"
             obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
             df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-            written.append((name, (modes or {}).get(name, mode), path, int(obs.get["rows"])))
+            written.append((name, (modes or {}).get(name, mode), path, rows_observed(obs)))
         self.commit(run, written)
         return {name: rows for name, _, _, rows in written}
 
     def commit(self, run: str, written: list[tuple[str, str, str, int]]) -> int:
         """Make already written data folders visible as the next version."""
         version = self.latest_version() + 1
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        now = dt.datetime.now(dt.timezone.utc)
         rows = [(version, run, name, mode, path, count, now)
                 for name, mode, path, count in written]
         (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
