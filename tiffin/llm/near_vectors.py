@@ -47,14 +47,18 @@ def cover_tree(x: np.ndarray) -> list[Level]:
     for limit in RADII:
         centres, radius, members = [], [], []
         for rest in groups:
+            left = x[rest]
             while len(rest):
-                far = distances(x[rest[:1]], x[rest])[0]
+                far = distances(left[:1], left)[0] if len(rest) > 1 else np.zeros(1)
                 far[0] = 0.0
                 own = far <= limit
                 centres.append(rest[0])
                 radius.append(far[own].max())
                 members.append(rest[own])
-                rest = rest[~own]
+                if len(members[-1]) == 1:
+                    rest, left = rest[1:], left[1:]
+                else:
+                    rest, left = rest[~own], left[~own]
         levels.append(Level(np.array(centres, int), np.array(radius), members))
         groups = members
     return levels
@@ -67,6 +71,14 @@ def children(levels: list[Level], k: int) -> list[np.ndarray]:
     return np.split(np.arange(len(fine)), np.searchsorted(fine, ends[:-1]))
 
 
+def partners(pairs: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The second nodes of all pairs, for each first node."""
+    if len(pairs):
+        pairs = pairs[np.argsort(pairs[:, 0], kind="stable")]
+        first, at = np.unique(pairs[:, 0], return_index=True)
+        yield from zip(first.tolist(), np.split(pairs[:, 1], at[1:]), strict=True)
+
+
 def close_pairs(x: np.ndarray, y: np.ndarray, cosine: float,
                 same: bool) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Descend two cover trees together; yield members of close nodes and which of them link.
@@ -82,14 +94,14 @@ def close_pairs(x: np.ndarray, y: np.ndarray, cosine: float,
     for k in range(1, len(RADII)):
         below_one, below_two = children(one, k - 1), children(two, k - 1)
         found = []
-        for a, b in pairs.tolist():
-            i, j = below_one[a], below_two[b]
+        for a, others in partners(pairs):
+            i, j = below_one[a], np.concatenate([below_two[b] for b in others])
             far = distances(x[one[k].centres[i]], y[two[k].centres[j]])
             near = np.argwhere(far <= one[k].radius[i][:, None] + two[k].radius[j][None, :] + reach)
             found.append(np.column_stack([i[near[:, 0]], j[near[:, 1]]]))
         pairs = np.concatenate(found) if found else np.zeros((0, 2), int)
-    for a, b in pairs.tolist():
-        i, j = one[-1].members[a], two[-1].members[b]
+    for a, others in partners(pairs):
+        i, j = one[-1].members[a], np.concatenate([two[-1].members[b] for b in others])
         yield i, j, x[i] @ y[j].T >= cosine
 
 
