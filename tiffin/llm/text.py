@@ -45,11 +45,11 @@ def slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     Yields the first row, the bytes (A-Z in lower case) and the offsets of the
     texts in them. Nulls count as empty.
     """
-    column = pc.fill_null(column, "").cast(pa.large_string())
-    if isinstance(column, pa.ChunkedArray):
-        column = column.combine_chunks()
-    offsets = np.frombuffer(column.buffers()[1], np.int64)[
-        column.offset:column.offset + len(column) + 1]
+    if column.null_count:
+        column = pc.fill_null(column, "")
+    width = np.int64 if pa.types.is_large_string(column.type) else np.int32
+    offsets = np.frombuffer(column.buffers()[1] or bytes(8), width)[
+        column.offset:column.offset + len(column) + 1].astype(np.int64)
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
     first = 0
     while first < len(column):
