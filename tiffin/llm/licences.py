@@ -62,9 +62,10 @@ def notice_licences(passages: DataFrame, least: float = LEAST_SIMILARITY) -> Dat
     """
     notices = passages.sparkSession.createDataFrame(NOTICES, "licence string, notice string")
     texts = (passages.select("passage", F.lit(None).cast("string").alias("licence")).distinct()
-             .union(notices.select("notice", "licence")))
-    counts = staged(texts.select("*", F.explode(_terms("passage")).alias("term"))
-                    .groupBy("passage", "licence", "term").agg(F.count("*").alias("n")), "terms")
+             .union(notices.select("notice", "licence"))
+             .withColumn("id", F.md5("passage")))  # long passages are not repeated per term
+    counts = staged(texts.select("id", "licence", F.explode(_terms("passage")).alias("term"))
+                    .groupBy("id", "licence", "term").agg(F.count("*").alias("n")), "terms")
     total = texts.count()
     rarity = counts.groupBy("term").agg(
         (F.log(F.lit(1.0 + total) / (1 + F.count("*"))) + 1).alias("rarity"))
@@ -72,18 +73,19 @@ def notice_licences(passages: DataFrame, least: float = LEAST_SIMILARITY) -> Dat
     length = F.sqrt(F.sum(F.col("weight") ** 2)).alias("length")
     wanted = weighted.where("licence IS NULL")
     known = weighted.where("licence IS NOT NULL")
-    products = (wanted.select("passage", "term", "weight")
-                .join(known.select("licence", F.col("passage").alias("notice"), "term",
+    products = (wanted.select("id", "term", "weight")
+                .join(known.select("licence", F.col("id").alias("notice"), "term",
                                    F.col("weight").alias("other")), "term")
-                .groupBy("passage", "licence", "notice")
+                .groupBy("id", "licence", "notice")
                 .agg(F.sum(F.col("weight") * F.col("other")).alias("product")))
-    scored = (products.join(wanted.groupBy("passage").agg(length), "passage")
-              .join(known.groupBy("licence", F.col("passage").alias("notice"))
+    scored = (products.join(wanted.groupBy("id").agg(length), "id")
+              .join(known.groupBy("licence", F.col("id").alias("notice"))
                     .agg(length.alias("notice_length")), ["licence", "notice"])
               .withColumn("similarity",
                           F.col("product") / (F.col("length") * F.col("notice_length"))))
     best = F.min(F.struct((-F.round("similarity", 9)).alias("order"), "licence"))
-    return (scored.where(F.col("similarity") >= least).groupBy("passage").agg(best.alias("best"))
+    return (scored.where(F.col("similarity") >= least).groupBy("id").agg(best.alias("best"))
+            .join(texts.where("licence IS NULL").select("id", "passage"), "id")
             .select("passage", "best.licence", (-F.col("best.order")).alias("similarity")))
 
 
