@@ -148,6 +148,9 @@ def test_toxicity_learns_marked_words(spark):
     found = score_toxicity(table.drop("toxic"), model).where("doc_id >= 300").collect()
     assert all((r.score >= 0.5) == (r.doc_id % 4 == 0) for r in found)
     assert all(r.passages[0].first_word == 10 for r in found if r.doc_id % 4 == 0)
+    # One marked word is weak evidence, however often it is repeated on end.
+    spam = table.limit(1).withColumn("text", F.lit(" ".join(WORDS * 3 + ["snarl"] * 60)))
+    assert score_toxicity(spam, model).first().score < 0.5
     odd = score_toxicity(odd_documents(spark), model).collect()
     assert len(odd) == 11 and all(0 <= r.score < 0.5 for r in odd)
     nothing = train_toxicity(no_documents(spark), table)

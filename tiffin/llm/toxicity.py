@@ -21,6 +21,8 @@ PRIOR_SHARE = 0.01
 LEAST_SCORE = 1.0
 # Every ordinary word between two toxic ones costs a passage this much.
 GAP = 0.05
+# A repeated word adds at most this much for every word since it last occurred.
+REPEAT = 0.2
 # At most one in so many clean texts may show enough evidence for a score of 0.5.
 SIGNIFICANCE = 20.0
 ADDED = "passages array<struct<first_word: int, n_words: int, score: double>>, score double"
@@ -82,7 +84,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     kept = (seen.where("toxic > 0")
             .select("word", (odds("toxic", n_toxic) - odds("clean", n_clean) - spread)
                     .alias("score"))
-            .where(F.col("score") > LEAST_SCORE).orderBy(F.desc("score"), "word").limit(LEXICON_WORDS).toPandas())
+            .where(F.col("score") > LEAST_SCORE).orderBy(F.desc("score"), "word")
+            .limit(LEXICON_WORDS).toPandas())
     found = kept["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(found)
     return ToxicityModel(found[order], kept["score"].to_numpy(float)[order])
@@ -115,6 +118,20 @@ def maximal_segments(places: list[int], scores: list[float],
     return [(first, last, after - before) for first, last, before, after in runs]
 
 
+def _words_since_last(word: np.ndarray, place: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Words between each occurrence and the one before of the same word in its text, or infinity.
+
+    ``place`` ascends over all texts; ``first`` holds the first place of every text.
+    """
+    text = np.searchsorted(first, place, side="right")
+    order = np.argsort(word, kind="stable")
+    again = np.zeros(len(word), bool)
+    again[1:] = (np.diff(word[order]) == 0) & (np.diff(text[order]) == 0)
+    since = np.full(len(word), np.inf)
+    since[order[again]] = place[order[again]] - place[order[np.flatnonzero(again) - 1]] - 1
+    return since
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Find the toxic passages of every whole text and score the text.
 
@@ -122,6 +139,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     word, number of words and score of each significant one) and ``score``.
     Scores of words are log-likelihood ratios, so by extreme-value theory a
     clean text of N words has N * exp(-S) runs of score S or more by chance.
+    This holds for independent words, so a word repeated at once adds nothing
+    and one repeated soon adds little.
     A run is significant where that is below 1; the logarithms of these
     expectations add up to the evidence, and ``score`` is 0.5 where clean
     texts reach it once in twenty at most. Null and empty texts score below 0.05.
@@ -138,7 +157,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 hashes = word_hashes(data, starts, stops)
                 at = np.minimum(np.searchsorted(lexicon.words, hashes), len(lexicon.words) - 1)
                 hits = np.flatnonzero(lexicon.words[at] == hashes)
-                score = lexicon.scores[at[hits]]
+                score = np.minimum(lexicon.scores[at[hits]],
+                                   REPEAT * _words_since_last(at[hits], hits, first))
+                hits, score = hits[score > 0], score[score > 0]
                 bounds = np.searchsorted(hits, first)
                 for k in np.flatnonzero(np.diff(bounds)):
                     own = slice(bounds[k], bounds[k + 1])
