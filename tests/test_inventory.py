@@ -75,3 +75,19 @@ def test_denormalize_inner_drops_unknown_keys(spark, sf001):
 def test_partitioned_database_read_needs_bounds(spark):
     with pytest.raises(ValueError):
         jdbc.read_database(spark, "jdbc:none", "t", partition_column="id")
+
+
+def test_combo_performance(spark):
+    dishes = spark.createDataFrame(
+        [(1, "c1", None), (2, "c1", "s1"), (3, None, None), (4, "c2", None)],
+        "item_id long, combo_group string, substitute_group string")
+    orders = spark.createDataFrame([(10,), (11,)], "order_id long")
+    lines = spark.createDataFrame(
+        [(1, 10, 1, 2), (2, 10, 2, 1), (2, 10, 2, 1), (3, 11, 1, 1), (4, 11, 3, 5), (5, 99, 4, 1)],
+        "order_item_id long, order_id long, item_id long, quantity int").selectExpr(
+        "*", "CAST(10 AS DECIMAL(18,2)) AS unit_price",
+        "CAST(10 * quantity AS DECIMAL(18,2)) AS line_total")
+    got = {tuple(r)[:6] + (str(r.revenue),)
+           for r in analytics.combo_performance(lines, orders, dishes).collect()}
+    assert got == {("combo", "c1", 2, 2, 1, 4, "40.00"), ("combo", "c2", 1, 0, 0, 0, "0.00"),
+                   ("substitute", "s1", 1, 1, 0, 1, "10.00")}

@@ -149,6 +149,13 @@ def catalog_diet_mix(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.catalog_diet_mix(_t(spark, folder, "dim_food_item"))
 
 
+def combo_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Dishes, orders, units and revenue of every combo and substitute group."""
+    return analytics.combo_performance(_t(spark, folder, "fact_order_items"),
+                                       _t(spark, folder, "fact_orders"),
+                                       _t(spark, folder, "dim_food_item"))
+
+
 def sales_report(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and revenue per known restaurant with orders, also written as CSV."""
     report = analytics.sales_report(_t(spark, folder, "fact_orders"),
@@ -196,9 +203,9 @@ def top_veg_season_items(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.top_veg_season_items(enrich_lines(spark, folder))
 
 
-def page_items(spark: SparkSession, folder: str) -> DataFrame:
+def page_items(spark: SparkSession, folder: str, offset: int = 100, limit: int = 50) -> DataFrame:
     """One page of the catalogue (offset 100, limit 50) in item_id order."""
-    return ranking.page_items(_t(spark, folder, "dim_food_item"))
+    return ranking.page_items(_t(spark, folder, "dim_food_item"), offset, limit)
 
 
 def busiest_restaurants(spark: SparkSession, folder: str) -> DataFrame:
@@ -363,14 +370,14 @@ def resolve_item_prices(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.resolve_item_prices(_t(spark, folder, "dim_food_item"))
 
 
-def search_items(spark: SparkSession, folder: str) -> DataFrame:
-    """Dishes whose name or category contains ' Biryani ' (trimmed, any case)."""
-    return catalog.search_items(_t(spark, folder, "dim_food_item"))
+def search_items(spark: SparkSession, folder: str, text: str = " Biryani ") -> DataFrame:
+    """Dishes whose name or category contains ``text`` (trimmed, any case)."""
+    return catalog.search_items(_t(spark, folder, "dim_food_item"), text)
 
 
-def filter_diet(spark: SparkSession, folder: str) -> DataFrame:
-    """Dishes flagged Veg."""
-    return catalog.filter_diet(_t(spark, folder, "dim_food_item"))
+def filter_diet(spark: SparkSession, folder: str, diet: str = "Veg") -> DataFrame:
+    """Dishes flagged Veg, or with another given flag."""
+    return catalog.filter_diet(_t(spark, folder, "dim_food_item"), diet)
 
 
 def filter_mood(spark: SparkSession, folder: str) -> DataFrame:
@@ -437,15 +444,19 @@ def spread_order_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------ composed reports
 
-def recommend(spark: SparkSession, folder: str) -> DataFrame:
-    """Veg Comfort Food recommendations with price, moods, restaurants and pairing."""
+def recommend(spark: SparkSession, folder: str, search: str = "", diet: str = "Veg",
+              mood: str = "Comfort Food", offset: int = 0, limit: int = 50) -> DataFrame:
+    """Recommended dishes of a diet and mood with price, moods, restaurants and pairing."""
     star = read_star(spark, folder)
-    return recommend_plan.recommend(star, recommend_plan.default_pairings(star))
+    return recommend_plan.recommend(star, recommend_plan.default_pairings(star), search, diet,
+                                    mood, offset, limit)
 
 
-def restaurant_dashboard(spark: SparkSession, folder: str) -> DataFrame:
-    """One nested analytics record per restaurant."""
-    return dashboard.restaurant_dashboard(read_star(spark, folder))
+def restaurant_dashboard(spark: SparkSession, folder: str,
+                         restaurant: int | None = None) -> DataFrame:
+    """One nested analytics record per restaurant, or that of one restaurant id."""
+    return dashboard.restaurant_dashboard(read_star(spark, folder),
+                                          None if restaurant is None else [restaurant])
 
 
 def mining_summary(spark: SparkSession, folder: str) -> DataFrame:
