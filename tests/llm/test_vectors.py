@@ -48,6 +48,20 @@ def test_links_match_brute_force(spark, vectors, monkeypatch, cell):
     assert near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_dense_cell_beside_loose_one_counts_links_once(spark, monkeypatch):
+    monkeypatch.setattr(module, "CELL_VECTORS", 40)
+    draw = np.random.default_rng(4)
+    x = np.eye(12)[1] + 0.24 * draw.normal(size=(400, 12))
+    x[:, 0] = -0.05
+    x[200:] = np.eye(12)[0] + 0.02 * draw.normal(size=(200, 12))
+    x = x.astype(np.float32)
+    unit = x / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    rows = [(k, v.tolist(), 1, "x") for k, v in enumerate(x)]
+    found = near_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.vec_id: r.n_links for r in found} == dict(enumerate(links.tolist()))
+
+
 def test_dual_traversal_finds_all_pairs(vectors):
     x = np.array([v / np.linalg.norm(v) for v, _ in finite(vectors).values() if v.any()])
     a, b = x[:170], x[130:]

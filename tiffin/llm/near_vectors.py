@@ -118,17 +118,18 @@ def linked_groups(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         group = least
 
 
-def block_links(table: pa.Table, cosine: float) -> pa.Table:
-    """Links within one block of vectors, or between the two blocks of a task.
+def block_links(table: pa.Table, cosine: float, same: bool) -> pa.Table:
+    """Links within one block of vectors (``same``), or between the two blocks of a task.
 
-    Returns for each vector how many vectors it links with here (copies
-    included) and the first vector of its group.
+    Only vectors within reach of the other block come to a task, so one of two
+    blocks may be absent; then there are no links. Returns for each vector how
+    many vectors it links with here (copies included) and the first vector of
+    its group.
     """
     names, copies = (table.column(c).to_numpy() for c in ("least", "copies"))
     x = matrix(table.column("unit"))
     first = table.column("first").to_numpy(zero_copy_only=False).astype(bool)
     one = np.flatnonzero(first)
-    same = bool(first.all())
     two = one if same else np.flatnonzero(~first)
     links, a, b = np.zeros(len(names), np.int64), [np.zeros(0, int)], [np.zeros(0, int)]
     for i, j, linked in close_pairs(x[one], x[two], cosine, same) if len(two) and len(one) else ():
@@ -231,7 +232,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
                      F.greatest(own, other).alias("j"), (own <= other).alias("first"),
                      "least", "copies", "unit"))
     found = staged(tasks.groupBy("label", "size", "i", "j").applyInArrow(
-        lambda table: block_links(table, cosine), "least long, links long, root long"), "found")
+        lambda key, table: block_links(table, cosine, key[2] == key[3]), "least long, links long, root long"), "found")
     groups = connected_components(found.select(F.col("least").alias("a"), F.col("root").alias("b")))
     totals = found.groupBy("least").agg(F.sum("links").alias("links"))
     results = (classes.join(totals, "least")
