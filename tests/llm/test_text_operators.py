@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.rows import LONG, WORDS, no_documents, odd_documents
+from tiffin.llm import near_text
 from tiffin.llm.language import identify_languages, train_languages
 from tiffin.llm.licences import scan_licences
-from tiffin.llm.near_text import (estimated_similarity, minima, near_duplicates, packed_low_bits,
-                                  similar_components)
+from tiffin.llm.near_text import (candidate_links, estimated_similarity, minima, near_duplicates,
+                                  packed_low_bits, similar_components)
 from tiffin.llm.text import text_shingles
 from tiffin.llm.toxicity import maximal_segments, score_toxicity, train_toxicity
 
@@ -74,6 +75,18 @@ def test_large_star_of_copies_is_one_group():
     assert set(similar_components(sets, signatures, 75)) == {0}
 
 
+@pytest.mark.parametrize("block", [4000, 7])
+def test_all_pairs_of_a_shared_band_are_compared(spark, monkeypatch, block):
+    monkeypatch.setattr(near_text, "BLOCK_SIGNATURES", block, raising=False)
+    draw = np.random.default_rng(6)
+    sets = [np.unique(draw.integers(0, 1 << 63, 300).astype(np.uint64)) for _ in range(30)]
+    sets += [own[30:] for own in sets]  # text k + 30 is a near copy of text k
+    rows = [(k, [1], bytearray(packed_low_bits(minima(own)))) for k, own in enumerate(sets)]
+    texts = spark.createDataFrame(rows, "doc_id long, bands array<long>, signature binary")
+    found = {(max(r), min(r)) for r in candidate_links(texts).collect()}
+    assert found == {(k + 30, k) for k in range(30)}
+
+
 def test_near_duplicates_of_odd_rows(spark):
     rows = sorted(near_duplicates(odd_documents(spark)).collect(), key=lambda r: r.doc_id or 0)
     assert len(rows) == 11

@@ -21,6 +21,10 @@ FACTORS = mixed(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 SHIFTS = mixed(np.arange(HASHES + 1, 2 * HASHES + 1, dtype=np.uint64))
 # Estimates scatter by about 0.03; pairs this far below the threshold are not alike.
 MARGIN = 0.2
+ALIKE = 0.75 - MARGIN
+# What is similar to a text this close to another one looks like that one too.
+SETTLED = 0.95
+BLOCK_SIGNATURES = 4_000
 BLOCK_SHINGLES = 1_500_000
 BLOCK_TEXTS = 1_500
 
@@ -83,35 +87,75 @@ def fingerprints(docs: DataFrame, width: int) -> DataFrame:
                   "signature binary")
 
 
+def alike_groups(signatures: np.ndarray) -> np.ndarray:
+    """Connect texts that look alike by their signatures; returns one text of each group.
+
+    Each text is compared with all that are left. Those it nearly equals need
+    no comparison of their own: whatever is similar to them looks like it too.
+    """
+    group = np.arange(len(signatures))
+    left = np.arange(len(signatures))
+    while len(left) > 1:
+        similarity = estimated_similarity(signatures[left[0]], signatures[left[1:]])
+        joined = np.unique(group[left[1:][similarity >= ALIKE]])
+        if len(joined):
+            group[np.isin(group, joined)] = group[left[0]]
+        left = left[1:][similarity < SETTLED]
+    return group
+
+
 def candidate_links(texts: DataFrame) -> DataFrame:
-    """Pairs of documents that share a band and look alike by their signatures.
+    """Links that connect all documents which share a band and look alike by their signatures.
 
-    Every document of a band bucket is paired with two others of it, the
-    smallest and one that a hash of the bucket picks, so a bucket yields two
-    pairs per member, however large it is. Similar documents share about a
-    dozen buckets and thus get connected directly or through others.
+    Every document of a band bucket is compared with the smallest one. Those
+    that nearly equal it are settled: whatever is similar to them looks like
+    the smallest one too and is linked with it. All others of the bucket are
+    compared with each other, in blocks if they are many. Buckets with the same
+    documents left are compared once.
     """
-    members = texts.select("doc_id", F.explode("bands").alias("band"))
-    pick = F.xxhash64("doc_id", "band")
-    hubs = (members.groupBy("band")
-            .agg(F.min("doc_id").alias("first"), F.min_by("doc_id", pick).alias("picked"),
-                 F.count("*").alias("n")).where("n > 1"))
-    pairs = (members.join(hubs, "band")
-             .select(F.col("doc_id").alias("a"), F.explode(F.array("first", "picked")).alias("b"))
-             .where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-             .distinct())
+    members = texts.select("doc_id", F.explode("bands").alias("band")).distinct()
+    hubs = (members.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n"))
+            .where("n > 1").drop("n"))
+    members = staged(members.join(hubs, "band").where("doc_id <> hub"), "members")
     signatures = texts.select("doc_id", "signature")
-    both = (pairs.join(signatures.toDF("a", "of_a"), "a").join(signatures.toDF("b", "of_b"), "b"))
+    both = (members.select("doc_id", "hub").distinct()
+            .join(signatures.toDF("doc_id", "of_a"), "doc_id")
+            .join(signatures.toDF("hub", "of_b"), "hub"))
 
-    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64)
                     .reshape(-1, WORDS_IN_SIGNATURE) for c in ("of_a", "of_b"))
-            near = estimated_similarity(a, b) >= 0.75 - MARGIN
             yield pa.RecordBatch.from_arrays(
-                [batch.column(c).filter(pa.array(near)) for c in ("a", "b")], ["a", "b"])
+                [batch.column("doc_id"), batch.column("hub"),
+                 pa.array(estimated_similarity(a, b), pa.float64())],
+                ["doc_id", "hub", "similarity"])
+
+    # An id may stand for several texts; it is settled if all of them are.
+    with_hub = staged(
+        both.mapInArrow(compared, "doc_id long, hub long, similarity double")
+        .groupBy("doc_id", "hub").agg(F.max("similarity").alias("most"),
+                                      F.min("similarity").alias("least")), "compared")
+    rest = members.join(with_hub.where(F.col("least") >= SETTLED), ["doc_id", "hub"], "left_anti")
+    sizes = (rest.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+             .select("band", F.ceil(F.col("n") / BLOCK_SIGNATURES).alias("blocks")))
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    buckets = (rest.join(sizes, "band").withColumn("block", block)
+               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+               .groupBy("band", F.least("block", "other"), F.greatest("block", "other"))
+               .agg(F.sort_array(F.collect_list("doc_id")).alias("ids"))
+               .select("ids").distinct())
 
-    return both.mapInArrow(alike, "a long, b long")
+    def links(table: pa.Table) -> pa.Table:
+        names = table.column("doc_id").to_numpy()
+        own = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint64)
+        return pa.table({"a": names, "b": names[alike_groups(own.reshape(len(names), -1))]})
+
+    among = (buckets.select(F.xxhash64("ids").alias("bucket"), F.explode("ids").alias("doc_id"))
+             .join(signatures, "doc_id").groupBy("bucket").applyInArrow(links, "a long, b long"))
+    return (with_hub.where(F.col("most") >= ALIKE).select(F.col("doc_id").alias("a"),
+                                                          F.col("hub").alias("b"))
+            .union(among.where("a <> b")))
 
 
 def similar_components(sets: list[np.ndarray], signatures: np.ndarray, percent: int) -> np.ndarray:
