@@ -164,6 +164,13 @@ def test_toxicity_learns_marked_words(spark):
     # One marked word is weak evidence, however often it is repeated on end.
     spam = table.limit(1).withColumn("text", F.lit(" ".join(WORDS * 3 + ["snarl"] * 60)))
     assert score_toxicity(spam, model).first().score < 0.5
+    # Scattered over a long text, or repeated in a short one, marked words are evidence.
+    scattered = " ".join(" ".join(WORDS[k:k + 130] + [("grumble", "snarl")[k % 2]])
+                         for k in range(30))
+    repeated = " ".join(WORDS[:100] + ["snarl"] * 60)
+    for text in (scattered, repeated):
+        assert score_toxicity(table.limit(1).withColumn("text", F.lit(text)),
+                              model).first().score >= 0.5
     odd = score_toxicity(odd_documents(spark), model).collect()
     assert len(odd) == 11 and all(0 <= r.score < 0.5 for r in odd)
     nothing = train_toxicity(no_documents(spark), table)

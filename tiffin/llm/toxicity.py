@@ -21,7 +21,11 @@ PRIOR_SHARE = 0.01
 LEAST_SCORE = 1.0
 # Every ordinary word between two toxic ones costs a passage this much.
 GAP = 0.05
+# Long texts may scatter toxic words; their runs are also sought with this cost. A word then
+# weighs less by the logarithm of GAP / SPARSE_GAP, as such runs expect fewer toxic words.
+SPARSE_GAP = 0.005
 # A repeated word adds at most this much for every word since it last occurred.
+# Even on end, n occurrences of a word add the logarithm of n.
 REPEAT = 0.2
 # At most one in so many clean texts may show enough evidence for a score of 0.5.
 SIGNIFICANCE = 20.0
@@ -132,6 +136,31 @@ def _words_since_last(word: np.ndarray, place: np.ndarray, first: np.ndarray) ->
     return since
 
 
+def _occurrence(word: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """The number of each occurrence of a word within its text, from 1; both in text order."""
+    order = np.lexsort((word, text))
+    new = np.ones(len(word), bool)
+    new[1:] = (np.diff(word[order]) != 0) | (np.diff(text[order]) != 0)
+    starts = np.flatnonzero(new)
+    number = np.empty(len(word), int)
+    number[order] = np.arange(len(word)) - starts[np.cumsum(new) - 1] + 1
+    return number
+
+
+def significant_runs(places: np.ndarray, scores: np.ndarray, n_words: int) -> list[dict]:
+    """The runs of toxic words that chance does not explain, dense or scattered ones."""
+    chance = math.log(n_words)
+    best: list[dict] = []
+    for gap in (GAP, SPARSE_GAP):
+        weights = scores - math.log(GAP / gap)
+        used = weights > 0
+        runs = [{"first_word": a, "n_words": b - a + 1, "score": s - chance}
+                for a, b, s in maximal_segments(places[used].tolist(), weights[used].tolist(), gap)
+                if s > chance]
+        best = max(best, runs, key=lambda found: sum(x["score"] for x in found))
+    return best
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Find the toxic passages of every whole text and score the text.
 
@@ -139,9 +168,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     word, number of words and score of each significant one) and ``score``.
     Scores of words are log-likelihood ratios, so by extreme-value theory a
     clean text of N words has N * exp(-S) runs of score S or more by chance.
-    This holds for independent words, so a word repeated at once adds nothing
-    and one repeated soon adds little.
-    A run is significant where that is below 1; the logarithms of these
+    This holds for independent words, so a word repeated soon adds
+    little. Runs are sought twice, for dense and for scattered toxic words, and
+    the stronger evidence counts. A run is significant where that is below 1; the logarithms of these
     expectations add up to the evidence, and ``score`` is 0.5 where clean
     texts reach it once in twenty at most. Null and empty texts score below 0.05.
     """
@@ -157,17 +186,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 hashes = word_hashes(data, starts, stops)
                 at = np.minimum(np.searchsorted(lexicon.words, hashes), len(lexicon.words) - 1)
                 hits = np.flatnonzero(lexicon.words[at] == hashes)
-                score = np.minimum(lexicon.scores[at[hits]],
-                                   REPEAT * _words_since_last(at[hits], hits, first))
+                number = _occurrence(at[hits], np.searchsorted(first, hits, side="right"))
+                again = np.log(number / np.maximum(number - 1, 1))
+                score = np.minimum(lexicon.scores[at[hits]], np.maximum(
+                    again, REPEAT * _words_since_last(at[hits], hits, first)))
                 hits, score = hits[score > 0], score[score > 0]
                 bounds = np.searchsorted(hits, first)
                 for k in np.flatnonzero(np.diff(bounds)):
                     own = slice(bounds[k], bounds[k + 1])
-                    chance = math.log(first[k + 1] - first[k])
-                    found[row + k] = [
-                        {"first_word": a, "n_words": b - a + 1, "score": s - chance}
-                        for a, b, s in maximal_segments((hits[own] - first[k]).tolist(),
-                                                        score[own].tolist()) if s > chance]
+                    found[row + k] = significant_runs(hits[own] - first[k], score[own],
+                                                      int(first[k + 1] - first[k]))
             evidence = np.array([sum(x["score"] for x in own) for own in found])
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(found, pa.list_(pa.struct([
