@@ -194,3 +194,30 @@ def test_licences_are_found_and_inherited(spark):
         ("a/bb/z.py", "MIT", "a/LICENSE"), ("a/b/own.py", "GPL-3.0", "a/b/own.py"),
         ("z/free.py", None, None), (None, None, None)}
     assert scan_licences(files.limit(0)).count() == 0
+
+
+def test_standard_headers_get_their_own_licence(spark):
+    gnu = ("This {} is free software{} you can redistribute it and/or modify\nit under the terms of "
+           "the GNU {}General Public License as published by\nthe Free Software Foundation; either "
+           "version {} of the License, or\n(at your option) any later version.\n\nmore")
+    bsd = ("Copyright (c) 2020, Someone\n\nRedistribution and use in source and binary forms, with or "
+           "without\nmodification, are permitted provided that the following conditions are met:\n\n"
+           "1. Redistributions of source code must retain the above copyright notice, this\n   list of "
+           "conditions and the following disclaimer.\n\n2. Redistributions in binary form must "
+           "reproduce the above copyright notice,\n   this list of conditions and the following "
+           "disclaimer in the documentation\n   and/or other materials provided with the distribution."
+           "\n\n{}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\"")
+    third = ("3. Neither the name of the copyright holder nor the names of its\n   contributors may be "
+             "used to endorse or promote products derived from\n   this software without specific "
+             "prior written permission.\n\n")
+    texts = {"GPL-2.0": gnu.format("program", ";", "", "2"),
+             "GPL-3.0": gnu.format("program", ":", "", "3"),
+             "LGPL-2.1": gnu.format("library", ";", "Lesser ", "2.1"),
+             "LGPL-3.0": gnu.format("library", ":", "Lesser ", "3"),
+             "AGPL-3.0": gnu.format("program", ":", "Affero ", "3"),
+             "BSD-2-Clause": bsd.format(""), "BSD-3-Clause": bsd.format(third),
+             "ISC": "Permission to use, copy, modify, and/or distribute this software for any\npurpose "
+                    "with or without fee is hereby granted, provided that the above\ncopyright notice "
+                    "and this permission notice appear in all copies."}
+    files = spark.createDataFrame(list(texts.items()), "path string, text string")
+    assert {r.path: r.licence for r in scan_licences(files).collect()} == {k: k for k in texts}

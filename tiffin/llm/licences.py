@@ -7,6 +7,17 @@ from pyspark.sql import functions as F
 
 from tiffin.llm.components import staged
 
+GNU_HEADER = ("This {0} is free software{1} you can redistribute it and/or modify it under the terms "
+              "of the GNU {2}General Public License as published by the Free Software Foundation{3} "
+              "either version {4} of the License, or (at your option) any later version.")
+BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met: 1. Redistributions of source code "
+    "must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution. ")
+BSD_END = "THIS SOFTWARE IS PROVIDED"
 # Usual notices and opening passages, by SPDX identifier.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
@@ -18,17 +29,26 @@ NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not "
                    "use this file except in compliance with the License."),
     ("BSD-3-Clause", "Released under the 3-Clause BSD License."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without "
-                     "modification, are permitted provided that the following conditions are met: "
-                     "neither the name of the copyright holder nor the names of its contributors "
-                     "may be used to endorse or promote products"),
+    ("BSD-3-Clause", BSD_CONDITIONS + "3. Neither the name of the copyright holder nor the names "
+                     "of its contributors may be used to endorse or promote products derived from "
+                     "this software without specific prior written permission. " + BSD_END),
+    ("BSD-2-Clause", BSD_CONDITIONS + BSD_END),
     ("BSD-2-Clause", "Released under the 2-Clause BSD License."),
     ("GPL-2.0", "Licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "Licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the "
-                "terms of the GNU General Public License as published by the Free Software "
-                "Foundation, either version 3 of the License, or (at your option) any later "
-                "version."),
+    ("GPL-2.0", GNU_HEADER.format("program", ";", "", ";", "2")),
+    ("GPL-3.0", GNU_HEADER.format("program", ":", "", ",", "3")),
+    ("LGPL-2.1", GNU_HEADER.format("library", ";", "Lesser ", ";", "2.1")),
+    ("LGPL-2.1", GNU_HEADER.format("program", ";", "Lesser ", ";", "2.1")),
+    ("LGPL-3.0", GNU_HEADER.format("library", ":", "Lesser ", ",", "3")),
+    ("LGPL-3.0", GNU_HEADER.format("program", ":", "Lesser ", ",", "3")),
+    ("AGPL-3.0", GNU_HEADER.format("program", ":", "Affero ", ",", "3")),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("LGPL-2.1", "Licensed under the GNU Lesser General Public License, version 2.1."),
     ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3."),
     ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, "
@@ -37,14 +57,24 @@ NOTICES = [
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International "
                   "License."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 "
+                     "International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 "
                      "International License."),
     ("CC0-1.0", "Released under CC0 1.0."),
+    ("ISC", "Released under the ISC License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with "
+            "or without fee is hereby granted, provided that the above copyright notice and this "
+            "permission notice appear in all copies."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 CUE = ("(?i)licen[sc]e|permission is hereby|redistribution and use|public domain|free software"
-       "|creative commons|released under")
+       "|creative commons|released under|permission to use, copy")
+# The conditions of a BSD licence are one notice, over all their paragraphs.
+CONDITIONS = "(?is)redistribution and use in source.{0,3000}?this software is provided"
 LICENCE_FILE = "(?i)^(un)?licen[sc]e([.-].*)?$|^copying([.-].*)?$"
 LEAST_SIMILARITY = 0.6
 
@@ -102,7 +132,9 @@ def scan_licences(files: DataFrame) -> DataFrame:
     where there is none. Null and empty texts and null paths state nothing,
     and of rows with equal paths the most similar notice counts.
     """
-    pieces = F.array_union(F.split("text", "\n"), F.split("text", "\n\\s*\n"))
+    pieces = F.array_union(
+        F.array_union(F.split("text", "\n"), F.split("text", "\n\\s*\n")),
+        F.regexp_extract_all("text", F.lit(CONDITIONS), F.lit(0)))
     passages = staged(files.where(F.col("text").rlike(CUE) & F.col("path").isNotNull())
                       .select("path", F.explode(F.filter(pieces, lambda p: p.rlike(CUE)))
                               .alias("passage")), "passages")
