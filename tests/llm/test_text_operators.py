@@ -221,3 +221,15 @@ def test_standard_headers_get_their_own_licence(spark):
                     "and this permission notice appear in all copies."}
     files = spark.createDataFrame(list(texts.items()), "path string, text string")
     assert {r.path: r.licence for r in scan_licences(files).collect()} == {k: k for k in texts}
+
+
+def test_licence_inside_a_long_line_is_found(spark):
+    # Made-up texts without line breaks.
+    before, after = " ".join(WORDS[:60]), " ".join(WORDS[60:120])
+    rows = [("prose", f"{before}. This work is licensed under the GNU General Public License, "
+                      f"version 3. {after}"),
+            ("code.js", "var a=1;" * 50 + "/*!Released under the MIT License.*/" + "b(a);" * 50),
+            ("plain", f"{before} a driving license is released under the counter {after}")]
+    files = spark.createDataFrame(rows, "path string, text string")
+    assert {r.path: r.licence for r in scan_licences(files).collect()} == {
+        "prose": "GPL-3.0", "code.js": "MIT", "plain": None}

@@ -75,6 +75,10 @@ CUE = ("(?i)licen[sc]e|permission is hereby|redistribution and use|public domain
        "|creative commons|released under|permission to use, copy")
 # The conditions of a BSD licence are one notice, over all their paragraphs.
 CONDITIONS = "(?is)redistribution and use in source.{0,3000}?this software is provided"
+# Passages inside longer lines: a licence word and so many words after it, if they name a licence.
+FOLLOWING = (3, 4, 6, 8, 10, 42)
+NAMED = ("(?i)\\b(mit|apache|bsd|l?gpl|agpl|gnu|mozilla|mpl|creative commons|cc by|cc0|isc)\\b"
+         "|permission (is hereby|to use)|unencumbered")
 LICENCE_FILE = "(?i)^(un)?licen[sc]e([.-].*)?$|^copying([.-].*)?$"
 LEAST_SIMILARITY = 0.6
 
@@ -83,6 +87,15 @@ def _terms(text: str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit("[a-z0-9]+(?:[.][0-9]+)*"), F.lit(0))
 
 
+def _passages_within(text: str) -> Column:
+    """The words from every licence word on, in several lengths, where they name a licence."""
+    cue = CUE.removeprefix("(?i)")
+    found = [F.regexp_extract_all(text, F.lit(
+        f"(?i)(?=((?:{cue})[a-z]*(?:[^a-z0-9]{{1,40}}+[a-z0-9.]{{1,40}}+){{0,{n}}}))"), F.lit(1))
+        for n in FOLLOWING]
+    return F.filter(F.array_distinct(F.flatten(F.array(*found))), lambda p: p.rlike(NAMED))
+
+
 def notice_licences(passages: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
     """The known notice most similar to each distinct ``passage``.
 
@@ -123,8 +136,8 @@ def scan_licences(files: DataFrame) -> DataFrame:
     """Find the licence of every file, from its own text or its nearest folder.
 
     ``files`` needs ``path`` (parts separated by ``/``) and ``text``; other
-    columns are ignored. Lines and paragraphs with a licence word are compared
-    with the known notices; the most similar one names the file's licence. A
+    columns are ignored. Lines and paragraphs with a licence word, and the
+    words that follow one anywhere in the text, are compared with the known notices; the most similar one names the file's licence. A
     file without one takes that of the licence file (LICENSE, COPYING) in the
     nearest folder above it; of several there, the first name with a licence
     counts. Returns per row ``path``, ``licence``, ``similarity`` and
@@ -132,9 +145,9 @@ def scan_licences(files: DataFrame) -> DataFrame:
     where there is none. Null and empty texts and null paths state nothing,
     and of rows with equal paths the most similar notice counts.
     """
-    pieces = F.array_union(
-        F.array_union(F.split("text", "\n"), F.split("text", "\n\\s*\n")),
-        F.regexp_extract_all("text", F.lit(CONDITIONS), F.lit(0)))
+    pieces = F.array_distinct(F.concat(
+        F.split("text", "\n"), F.split("text", "\n\\s*\n"), _passages_within("text"),
+        F.regexp_extract_all("text", F.lit(CONDITIONS), F.lit(0))))
     passages = staged(files.where(F.col("text").rlike(CUE) & F.col("path").isNotNull())
                       .select("path", F.explode(F.filter(pieces, lambda p: p.rlike(CUE)))
                               .alias("passage")), "passages")
