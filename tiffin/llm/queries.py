@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.llm.block_search import nearest_by_blocks
 from tiffin.llm.chat import format_conversations, read_formatted
 from tiffin.llm.components import staged
 from tiffin.llm.id_files import read_id_files, write_id_files
@@ -16,6 +17,8 @@ from tiffin.llm.near_text import near_duplicates
 from tiffin.llm.near_vectors import near_vectors
 from tiffin.llm.nearest import highest_products
 from tiffin.llm.packing import pack_documents
+from tiffin.llm.periodic import periodic_runs
+from tiffin.llm.resampling import resample
 from tiffin.llm.tokens import tokenizer_definition
 from tiffin.llm.toxicity import score_toxicity, train_toxicity
 from tiffin.session import checkpoint_dir
@@ -105,3 +108,38 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five highest inner products of every 50th embedding with all others."""
     return highest_products(_table(spark, folder, "embeddings"), every=50, k=5)
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 largest inner products of every 20th embedding with all others."""
+    return nearest_by_blocks(_table(spark, folder, "embeddings"), every=20, k=20)
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw the twentieth of all documents whose words most resemble the benchmark texts."""
+    return resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"),
+                    percent=5, least_words=20, seed=42)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words per document: how many, the one with most periods, and digests."""
+    found = periodic_runs(docs)
+
+    def further(best: Column, run: Column) -> Column:
+        # Exact: whole numbers instead of length / period. The first of equal runs stays.
+        return F.when(best["period"].isNull() | (run["length"] * best["period"]
+                                                 > best["length"] * run["period"]), run).otherwise(best)
+
+    kind = "struct<start:long,length:long,period:long>"
+    nothing = F.struct(*[F.lit(None).cast("long").alias(x) for x in ("start", "length", "period")])
+    best = F.aggregate("runs", nothing.cast(kind), further)
+    listed = F.array_join(F.transform("runs", lambda r: F.concat_ws(
+        ",", r["start"], r["length"], r["period"])), "\n")
+    listed = F.when(F.size("runs") > 0, F.concat(listed, F.lit("\n"))).otherwise("")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), best.alias("best"),
+        F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256")).select(
+        "doc_id", "n_runs", "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        "runs_sha256", "collapsed_sha256")
