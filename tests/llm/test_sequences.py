@@ -12,7 +12,7 @@ from tiffin.llm.chat import format_conversations, read_formatted
 from tiffin.llm.id_files import EliasFano, read_id_files, write_id_files
 from tiffin.llm.mixing import mix_sources, n_words, source_targets
 from tiffin.llm.packing import balanced, pack_documents
-from tiffin.llm.tokens import Encoder, tokenizer_definition
+from tiffin.llm.tokens import PlainEncoder, encoder, tokenizer_definition
 
 # Made up: blank runs, blanks at the edges, and text that looks like a special token.
 TEXTS = ["  a  b ", " x", "x ", "\n\n a", "it's  I'M  x", "a ́b", "", None, "\x1c a\x85 b",
@@ -20,11 +20,12 @@ TEXTS = ["  a  b ", " x", "x ", "\n\n a", "it's  I'M  x", "a ́b", "", None, "\x
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_remembered_words_give_the_same_ids(name):
-    encoder = Encoder(tokenizer_definition(name))
+def test_quick_encoders_give_the_same_ids(name):
+    definition = tokenizer_definition(name)
+    texts = [*TEXTS, " " * 1_500_000 + "x y" + "\n" * 1_200_000, "H\u0331 h\u0331 I\u0307"]
+    assert type(encoder(definition)) is not PlainEncoder
     for _ in range(2):
-        assert encoder.encode(TEXTS) == [array("I", encoder._plain.encode(
-            x or "", add_special_tokens=False).ids).tobytes() for x in TEXTS]
+        assert encoder(definition).encode(texts) == PlainEncoder(definition).encode(texts)
 
 
 def test_elias_fano_reads_back_anywhere():
@@ -44,7 +45,7 @@ def test_id_files_round_trip(spark):
     found = read_id_files(spark, path).orderBy("start").collect()
     texts = sorted(((r.doc_id, r.text) for r in odd_documents(spark).collect()),
                    key=lambda r: (r[0] is not None, r[0]))
-    ids = Encoder(definition).encode([t for _, t in texts])
+    ids = PlainEncoder(definition).encode([t for _, t in texts])
     assert [r.doc_id for r in found] == [i for i, _ in texts]
     assert [bytes(r.ids) for r in found] == [x + array("I", [1]).tobytes() for x in ids]
     assert [r.start for r in found] == [0, *np.cumsum([r.n_tokens for r in found])[:-1]]
@@ -77,7 +78,7 @@ def test_packing_keeps_every_id(spark):
         assert r.start == len(ids.get(r.doc_id, b"")) // 4 and r.length == len(r.ids) // 4
         ids[r.doc_id] = ids.get(r.doc_id, b"") + bytes(r.ids)
     texts = {r.doc_id: r.text for r in docs.collect()}
-    expected = Encoder(definition).encode(list(texts.values()))
+    expected = PlainEncoder(definition).encode(list(texts.values()))
     assert ids == {d: x + bytes(4) for d, x in zip(texts, expected, strict=True)}
     assert pack_documents(no_documents(spark), definition).count() == 0
 

@@ -147,4 +147,5 @@ def read_id_files(spark: SparkSession, path: str) -> DataFrame:
                     pa.array([ids[4 * a:4 * b] for a, b in zip(starts, ends, strict=True)],
                              pa.binary())], ["doc_id", "start", "n_tokens", "ids"])
 
-    return blocks.join(parts, "part").mapInArrow(documents, DOCUMENTS)
+    # One row per file part, so the blocks stay where they are read.
+    return blocks.join(F.broadcast(parts), "part").mapInArrow(documents, DOCUMENTS)

@@ -1,23 +1,29 @@
-"""Token ids of whole texts, with a memory of words that were encoded before."""
+"""Token ids of whole texts."""
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import unicodedata
 from array import array
 from functools import lru_cache
 
-import numpy as np
-
-# Words kept per Python worker, about 200 MB; a full memory starts anew.
-REMEMBERED_WORDS = 900_000
+# Words kept per Python worker, at most about 80 MB; a full memory starts anew.
+REMEMBERED_WORDS = 400_000
 LONGEST_REMEMBERED = 64
 TEXTS_AT_ONCE = 256
 
-# A single space between two other characters always ends a token, so texts can be
-# encoded piece by piece there. Blank runs stay within a piece.
-_BREAK = re.compile(r"(?<=\S) (?=\S)")
-_BLANK_EDGES = [x for c in range(0x3001) if chr(c).isspace() for x in (chr(c) + " ", " " + chr(c))]
+LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
+# Python also splits at these controls, tokenizers don't.
+_CONTROLS = re.compile(r"[\x1c-\x1f]")
+_BLANKS = re.compile(r"[^\S\x1c-\x1f]+")
+
+# How byte-level vocabularies split a text: contractions, letters, digits, other marks, blanks.
+_BYTE_LEVEL = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A long run of blanks; before a word, the last one belongs to the word.
+_LONG_BLANKS = re.compile(
+    r"([^\S\x1c-\x1f]{1000,})(?:(?=[^\S\x1c-\x1f][\S\x1c-\x1f])|\Z)")
 
 
 def tokenizer_definition(name: str, folder: str | None = None) -> str:
@@ -26,72 +32,105 @@ def tokenizer_definition(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
-class Encoder:
+class PlainEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids; special tokens are plain text."""
 
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self._plain = Tokenizer.from_str(definition)
-        self._plain.encode_special_tokens = True
-        self._marked = Tokenizer.from_str(definition)
-        special = [x for x in self._plain.get_added_tokens_decoder().items() if x[1].special]
-        self._mark_id, self._mark = special[-1][0], special[-1][1].content
-        self._known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", x.ids).tobytes()
-                for x in self._plain.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _encode_words(self, words: list[str]) -> None:
-        """Remember words as they stand after a space, many in one call with a mark between."""
-        odd = [x for x in words if "<|" in x]
-        self._known.update(zip(odd, self._encode([" " + x for x in odd]), strict=True))
-        words = [x for x in words if "<|" not in x]
-        joined = f"{self._mark} ".join(words)
-        ids = np.array(self._marked.encode_batch_fast([" " + joined], add_special_tokens=False)[0]
-                       .ids, dtype="<u4")
-        ends = (np.flatnonzero(ids == self._mark_id) * 4).tolist()
-        data = ids.tobytes()
-        for word, a, b in zip(words, [0, *(x + 4 for x in ends)], [*ends, len(data)], strict=True):
-            self._known[word] = data[a:b]
-
-    def _pieces(self, text: str) -> tuple[list[str], list[bytes | None], list[int]]:
-        """The pieces of a text between single spaces, their ids, and which have none yet."""
-        pieces = text.split(" ")
-        for _ in range(2):
-            ids = list(map(self._known.get, pieces))
-            ids[0] = b""
-            new = [k for k, x in enumerate(ids) if x is None]
-            edges = " ".join([pieces[0][-1:], *(pieces[k] for k in new)])
-            if not any(x in edges for x in _BLANK_EDGES) and edges[-1:] != " ":
-                break
-            pieces = _BREAK.split(text)
-        return pieces, ids, new
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of every text; none for a null or an empty text."""
-        out: list[bytes] = []
+        return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(
+            [x or "" for x in texts], add_special_tokens=False)]
+
+
+class WordEncoder(PlainEncoder):
+    """For tokenizers that drop blanks: each word is encoded once and then remembered."""
+
+    def __init__(self, definition: str) -> None:
+        super().__init__(definition)
+        normalizer = self.tokenizer.normalizer
+        self.any_case = normalizer is not None and normalizer.normalize_str("A") == "a"
+        self.known: dict[str, bytes] = {}
+
+    def drops_blanks(self) -> bool:
+        first, second, both = super().encode(["a", "b", " a \n b "])
+        return first + second == both
+
+    def words(self, text: str) -> list[str]:
+        if self.any_case:
+            # A-Z may only change first where no letter could then join a following accent.
+            low = text.encode().translate(LOWER).decode()
+            if unicodedata.is_normalized("NFC", low) and unicodedata.is_normalized("NFC", text):
+                text = low
+        return _BLANKS.split(text) if _CONTROLS.search(text) else text.split()
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        out = []
         for k in range(0, len(texts), TEXTS_AT_ONCE):
-            if len(self._known) > REMEMBERED_WORDS:
-                self._known.clear()
-            found = [self._pieces(x or "") for x in texts[k:k + TEXTS_AT_ONCE]]
-            new = {pieces[k] for pieces, _, missing in found for k in missing}
-            if new:
-                self._encode_words(list(new))
-            firsts = self._encode([pieces[0] for pieces, _, _ in found])
-            for first, (pieces, ids, missing) in zip(firsts, found, strict=True):
-                ids[0] = first
-                for k in missing:
-                    ids[k] = self._known[pieces[k]]
-                out.append(b"".join(ids))
-            for x in [x for x in new if len(x) > LONGEST_REMEMBERED or not x.isprintable()]:
-                del self._known[x]
+            if len(self.known) > REMEMBERED_WORDS:
+                self.known.clear()
+            split = [self.words(x or "") for x in texts[k:k + TEXTS_AT_ONCE]]
+            new = list(set().union(*split).difference(self.known))
+            self.known.update(zip(new, super().encode(new), strict=True))
+            out += [b"".join(map(self.known.__getitem__, x)) for x in split]
+            for x in [x for x in new if len(x) > LONGEST_REMEMBERED]:
+                del self.known[x]
         return out
 
 
+class ByteEncoder:
+    """For byte-level vocabularies whose ids are in the order of their merges."""
+
+    def __init__(self, definition: dict) -> None:
+        import tiktoken
+
+        # Printable bytes stand for themselves in the vocabulary, the others from U+0100 on.
+        own = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        letters = {chr(x): x for x in own} | {
+            chr(256 + k): x for k, x in enumerate(x for x in range(256) if x not in own)}
+        special = {x["content"] for x in definition["added_tokens"]}
+        ranks = {bytes(letters[c] for c in token): k
+                 for token, k in definition["model"]["vocab"].items() if token not in special}
+        self.split, self.whole = (
+            tiktoken.Encoding("byte level", pat_str=x, mergeable_ranks=ranks, special_tokens={})
+            for x in (_BYTE_LEVEL, r"(?s).+"))
+
+    @staticmethod
+    def fits(definition: dict) -> bool:
+        model, split = definition["model"], definition["pre_tokenizer"] or {}
+        if not (model["type"] == "BPE" and definition["normalizer"] is None
+                and split.get("type") == "ByteLevel" and split["use_regex"]
+                and not split["add_prefix_space"] and not model.get("end_of_word_suffix")
+                and not model.get("ignore_merges")):
+            return False
+        pairs = (x.split(" ") if isinstance(x, str) else x for x in model["merges"])
+        made = [model["vocab"]["".join(x)] for x in pairs]
+        return made == sorted(made)
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of every text; none for a null or an empty text."""
+        return [self._one(x or "") for x in texts]
+
+    def _one(self, text: str) -> bytes:
+        try:
+            return self.split.encode_to_numpy(text, disallowed_special=()).tobytes()
+        except ValueError:
+            # The pattern gives up on very long runs of blanks; these are split off here.
+            parts = _LONG_BLANKS.split(text)
+            return b"".join((self.whole if k % 2 else self.split).encode_to_numpy(
+                x, disallowed_special=()).tobytes() for k, x in enumerate(parts))
+
+
 @lru_cache(maxsize=2)
-def encoder(definition: str) -> Encoder:
-    """One encoder per definition and Python worker."""
-    return Encoder(definition)
+def encoder(definition: str) -> PlainEncoder | ByteEncoder:
+    """The quickest encoder for a definition, one per Python worker; all give the same ids."""
+    parsed = json.loads(definition)
+    if ByteEncoder.fits(parsed):
+        return ByteEncoder(parsed)
+    words = WordEncoder(definition)
+    return words if words.drops_blanks() else PlainEncoder(definition)
