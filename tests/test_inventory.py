@@ -79,7 +79,7 @@ def test_partitioned_database_read_needs_bounds(spark):
 
 def test_combo_performance(spark):
     dishes = spark.createDataFrame(
-        [(1, "c1", None), (2, "c1", "s1"), (3, None, None), (4, "c2", None)],
+        [(1, "c1", None), (2, "c1", "s1"), (3, "", "  "), (4, "c2", None), (5, " c1", "c1")],
         "item_id long, combo_group string, substitute_group string")
     orders = spark.createDataFrame([(10,), (11,)], "order_id long")
     lines = spark.createDataFrame(
@@ -87,7 +87,9 @@ def test_combo_performance(spark):
         "order_item_id long, order_id long, item_id long, quantity int").selectExpr(
         "*", "CAST(10 AS DECIMAL(18,2)) AS unit_price",
         "CAST(10 * quantity AS DECIMAL(18,2)) AS line_total")
-    got = {tuple(r)[:6] + (str(r.revenue),)
-           for r in analytics.combo_performance(lines, orders, dishes).collect()}
-    assert got == {("combo", "c1", 2, 2, 1, 4, "40.00"), ("combo", "c2", 1, 0, 0, 0, "0.00"),
-                   ("substitute", "s1", 1, 1, 0, 1, "10.00")}
+    found = analytics.combo_performance(lines, orders, dishes)
+    assert found.columns == ["group_type", "group_name", "orders", "units", "revenue"]
+    assert {(*tuple(r)[:4], str(r.revenue)) for r in found.collect()} == {
+        ("combo", "c1", 2, 4, "40.00"), ("combo", "c2", 0, 0, "0.00"),
+        ("combo", " c1", 0, 0, "0.00"), ("substitute", "s1", 1, 1, "10.00"),
+        ("substitute", "c1", 0, 0, "0.00")}

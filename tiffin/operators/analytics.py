@@ -220,23 +220,22 @@ def customer_retention(orders: DataFrame, customers: DataFrame | None = None) ->
 
 
 def combo_performance(items: DataFrame, orders: DataFrame, dishes: DataFrame) -> DataFrame:
-    """Sales of every combo group and substitute group of the catalogue.
+    """Orders, units and revenue of every combo group and substitute group of the catalogue.
 
-    Per group: its dishes, the orders with any of them, the orders with two or
-    more different ones, units and revenue. Groups never ordered show zeros.
+    Null and blank texts are no groups; others are compared as they are. Groups
+    never ordered show zeros.
     """
+    named = F.trim("group_name") != ""
     groups = dishes.select("item_id", F.inline(F.array(
         *[F.struct(F.lit(kind).alias("group_type"), F.col(f"{kind}_group").alias("group_name"))
-          for kind in ("combo", "substitute")]))).filter(F.col("group_name").isNotNull()).distinct()
+          for kind in ("combo", "substitute")]))).filter(named).distinct()
     keys = ["group_type", "group_name"]
     per_order = star_lines(items, orders, groups, dish_columns=keys).groupBy(*keys, "order_id").agg(
-        (F.min("item_id") != F.max("item_id")).alias("together"),
         F.sum("quantity").alias("units"), F.sum("line_total").alias("revenue"))
     sold = per_order.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("orders"), F.count_if("together").alias("orders_together"),
-        F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
-    return (groups.groupBy(*keys).agg(F.count(F.lit(1)).alias("dishes")).join(sold, keys, "left")
-            .select(*keys, "dishes",
-                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
-                      for c in ("orders", "orders_together", "units")],
+        F.count(F.lit(1)).alias("orders"), F.sum("units").alias("units"),
+        F.sum("revenue").alias("revenue"))
+    return (groups.select(*keys).distinct().join(sold, keys, "left")
+            .select(*keys, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                             for c in ("orders", "units")],
                     F.coalesce("revenue", F.lit(0)).cast("decimal(28,2)").alias("revenue")))

@@ -111,6 +111,9 @@ def _wide(count: Column) -> Column:
 def pair_rules(baskets: DataFrame, min_support: float = 0.0001, min_confidence: float = 0.05,
                min_lift: float = 1.05) -> DataFrame:
     """Directed one-dish-to-one-dish rules A -> B meeting all three thresholds."""
+    # Baskets, single dishes and pairs are counted in turn; build the baskets once.
+    checkpoint_dir(baskets.sparkSession)
+    baskets = baskets.select("items").checkpoint()
     n_baskets = baskets.count()
     n = F.lit(n_baskets)
     dishes = F.array_distinct("items")

@@ -15,9 +15,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.operators import (analytics, baskets, catalog, cleaning, lines, order_log, ranking,
-                              restaurants, segments, warehouse)
-from tiffin.plans import dashboard, etl, exports, loads, refresh, reports
+from tiffin.operators import (analytics, baskets, catalog, cleaning, forecast, lines, order_log,
+                              prices, ranking, reach, restaurants, segments, warehouse)
+from tiffin.plans import dashboard, etl, exports, loads, refresh, reports, suggest
 from tiffin.plans import recommend as recommend_plan
 from tiffin.session import checkpoint_dir
 from tiffin.sources.tables import read_raw_inputs, read_star, read_table
@@ -150,7 +150,7 @@ def catalog_diet_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def combo_performance(spark: SparkSession, folder: str) -> DataFrame:
-    """Dishes, orders, units and revenue of every combo and substitute group."""
+    """Orders, units and revenue of every combo and substitute group."""
     return analytics.combo_performance(_t(spark, folder, "fact_order_items"),
                                        _t(spark, folder, "fact_orders"),
                                        _t(spark, folder, "dim_food_item"))
@@ -317,6 +317,20 @@ def best_pairings(spark: SparkSession, folder: str) -> DataFrame:
     return baskets.best_pairings(association_rules(spark, folder))
 
 
+def checkout_suggestions(spark: SparkSession, folder: str, results: str = "") -> DataFrame:
+    """Up to three further dishes for every basket, from stored pair rules.
+
+    ``results`` names a store that holds mined rules; without one, rules are
+    mined from the baskets and stored first.
+    """
+    carts = build_baskets(spark, folder)
+    rules = suggest.stored_pair_rules(spark, results) if results else None
+    if rules is None:
+        rules = suggest.store_pair_rules(baskets.pair_rules(carts), results or _work_folder(
+            spark, "checkout_suggestions"))
+    return suggest.checkout_suggestions(carts, rules)
+
+
 # ------------------------------------------------------------------- segments
 
 def rfm_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -445,11 +459,18 @@ def spread_order_dates(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ composed reports
 
 def recommend(spark: SparkSession, folder: str, search: str = "", diet: str = "Veg",
-              mood: str = "Comfort Food", offset: int = 0, limit: int = 50) -> DataFrame:
-    """Recommended dishes of a diet and mood with price, moods, restaurants and pairing."""
+              mood: str = "Comfort Food", offset: int = 0, limit: int = 50,
+              results: str = "") -> DataFrame:
+    """Recommended dishes of a diet and mood with price, moods, restaurants and pairing.
+
+    ``results`` names a store filled by ``refresh.refresh_analytics``, whose rules
+    then give the pairings; without one they are mined anew.
+    """
     star = read_star(spark, folder)
-    return recommend_plan.recommend(star, recommend_plan.default_pairings(star), search, diet,
-                                    mood, offset, limit)
+    pairings = recommend_plan.stored_pairings(spark, results) if results else None
+    return recommend_plan.recommend(
+        star, recommend_plan.default_pairings(star) if pairings is None else pairings, search,
+        diet, mood, offset, limit)
 
 
 def restaurant_dashboard(spark: SparkSession, folder: str,
@@ -536,6 +557,25 @@ def refresh_analytics(spark: SparkSession, folder: str) -> DataFrame:
                                      _work_folder(spark, "refresh_analytics"))
 
 
+def price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Price periods of every dish at every restaurant."""
+    return prices.price_history(_t(spark, folder, "fact_order_items"),
+                                _t(spark, folder, "fact_orders"))
+
+
+def distinct_customers_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Different customers per restaurant and month, quarter and year, from stored daily figures."""
+    return reach.reach_by_period(reach.add_days(
+        _t(spark, folder, "fact_orders"), _work_folder(spark, "distinct_customers_by_period")))
+
+
+def fasting_stock_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected vegetarian and other units per restaurant in the fasting weeks of autumn 2025."""
+    return forecast.fasting_stock_forecast(
+        *[_t(spark, folder, x) for x in ("fact_order_items", "fact_orders", "dim_food_item",
+                                         "dim_restaurant", "seasons")])
+
+
 def delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Delivery time, rating and late share per restaurant and day slot."""
     return analytics.delivery_performance(_t(spark, folder, "fact_orders"))

@@ -9,10 +9,12 @@ over all baskets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.operators import baskets, catalog, lines, ranking, restaurants
+from tiffin.sources import schemas
+from tiffin.sources.store import TableStore
 from tiffin.sources.tables import Star
 
 RESTAURANT_FIELDS = ("restaurant_id", "restaurant_name", "city", "avg_rating", "current_offer")
@@ -58,3 +60,9 @@ def default_pairings(star: Star) -> DataFrame:
     """Best pairings from association rules over every basket at default thresholds."""
     all_baskets = baskets.build_baskets(star.fact_order_items, star.dim_food_item, top_n=None)
     return baskets.best_pairings(baskets.mine_rules(all_baskets))
+
+
+def stored_pairings(spark: SparkSession, target: str) -> DataFrame | None:
+    """Best pairings from the rules stored at ``target``, or None when there are none."""
+    rules = TableStore(spark, target).read("rules", schemas.RULES)
+    return None if rules is None else baskets.best_pairings(rules)
