@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tiffin.operators import (analytics, baskets, catalog, cleaning, forecast, lines, order_log,
                               prices, ranking, reach, restaurants, segments, warehouse)
-from tiffin.plans import dashboard, etl, exports, loads, refresh, reports, suggest
+from tiffin.plans import dashboard, etl, exports, loads, logged_orders, refresh, reports, suggest
 from tiffin.plans import recommend as recommend_plan
 from tiffin.session import checkpoint_dir
 from tiffin.sources.tables import read_raw_inputs, read_star, read_table
@@ -527,6 +527,16 @@ def order_log_etl(spark: SparkSession, folder: str) -> DataFrame:
                              _work_folder(spark, "order_log_etl")).staged_lines()
 
 
+def log_orders_to_star(spark: SparkSession, folder: str) -> DataFrame:
+    """The order fact after logged orders with known dishes were added to it."""
+    target = _work_folder(spark, "log_orders_to_star")
+    loads.load_star_if_empty({x: _t(spark, folder, x) for x in ("fact_orders", "fact_order_items")},
+                             target)
+    return logged_orders.load_logged_orders(
+        *[_t(spark, folder, x) for x in ("order_log", "dish_aliases", "dim_food_item", "seasons")],
+        target)
+
+
 def load_star_if_empty(spark: SparkSession, folder: str) -> DataFrame:
     """First load of the star into an empty target; returns the target order fact."""
     return loads.load_star_if_empty(read_star(spark, folder).as_dict(),
