@@ -7,19 +7,21 @@ partial aggregation before any row is shuffled to a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions import calendar
 from tiffin.functions.rounding import mean_of, round_even, share_pct
 from tiffin.operators.lines import star_lines
+from tiffin.operators.summaries import mean_measure, order_count
 
 REGULAR = "Regular"
 
 
-def _veg_trend(grouped) -> DataFrame:
-    out = grouped.agg(F.count(F.lit(1)).alias("total_orders"),
-                      F.count_if(F.col("is_veg_order") == 1).alias("veg_orders"))
+def _veg_trend(orders: DataFrame, key: Column) -> DataFrame:
+    out = orders.groupBy(key).agg(
+        order_count(orders).alias("total_orders"),
+        order_count(orders, F.col("is_veg_order") == 1).alias("veg_orders"))
     return out.withColumn("veg_pct", share_pct(F.col("veg_orders"), F.col("total_orders")))
 
 
@@ -33,11 +35,11 @@ def platform_kpis(orders: DataFrame, customers: DataFrame, restaurants: DataFram
     n_customers = customers.select(F.count(F.lit(1))).scalar()
     n_restaurants = restaurants.select(F.count(F.lit(1))).scalar()
     facts = orders.agg(
-        F.count(F.lit(1)).alias("total_orders"),
+        order_count(orders).alias("total_orders"),
         F.sum("final_amount").alias("_revenue"),
-        F.count_if(F.col("is_veg_order") == 1).alias("_veg"),
-        F.avg("delivery_time_min").alias("_delivery"),
-        F.avg("rating_given").alias("_rating"),
+        order_count(orders, F.col("is_veg_order") == 1).alias("_veg"),
+        mean_measure(orders, "delivery_time_min").alias("_delivery"),
+        mean_measure(orders, "rating_given").alias("_rating"),
     )
     return facts.select(
         "total_orders",
@@ -53,14 +55,13 @@ def platform_kpis(orders: DataFrame, customers: DataFrame, restaurants: DataFram
 
 def monthly_veg_trend(orders: DataFrame) -> DataFrame:
     """Vegetarian share of orders per 'yyyy-MM' month."""
-    return _veg_trend(orders.groupBy(
-        calendar.month_year(F.col("order_date")).alias("month_year")))
+    return _veg_trend(orders, calendar.month_year(F.col("order_date")).alias("month_year"))
 
 
 def season_veg_trend(orders: DataFrame) -> DataFrame:
     """Vegetarian share of orders per season tag, a null tag read as 'Regular'."""
-    return _veg_trend(orders.groupBy(
-        F.coalesce(F.col("veg_season_tag"), F.lit(REGULAR)).alias("veg_season_tag")))
+    return _veg_trend(orders, F.coalesce(F.col("veg_season_tag"), F.lit(REGULAR))
+                      .alias("veg_season_tag"))
 
 
 def season_bucket(tag) -> F.Column:
@@ -72,8 +73,8 @@ def diet_season_trend(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Vegetarian share per customer diet profile and Regular / Veg Season bucket."""
     per_customer = (orders.groupBy("customer_id",
                                    season_bucket(F.col("veg_season_tag")).alias("season_bucket"))
-                    .agg(F.count(F.lit(1)).alias("_orders"),
-                         F.count_if(F.col("is_veg_order") == 1).alias("_veg")))
+                    .agg(order_count(orders).alias("_orders"),
+                         order_count(orders, F.col("is_veg_order") == 1).alias("_veg")))
     joined = per_customer.join(customers.select("customer_id", "diet_profile"), "customer_id")
     out = joined.groupBy("diet_profile", "season_bucket").agg(
         F.sum("_orders").alias("total_orders"), F.sum("_veg").alias("veg_orders"))
@@ -83,7 +84,7 @@ def diet_season_trend(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def discount_impact(orders: DataFrame) -> DataFrame:
     """Orders with and without a discount: count, mean final amount, mean lines."""
     out = orders.groupBy((F.col("discount_pct") > 0).alias("has_discount")).agg(
-        F.count(F.lit(1)).alias("orders"),
+        order_count(orders).alias("orders"),
         F.sum("final_amount").alias("_final"),
         F.sum("item_count").alias("_items"))
     return out.select("has_discount", "orders",
@@ -93,7 +94,7 @@ def discount_impact(orders: DataFrame) -> DataFrame:
 
 def _revenue_per(orders: DataFrame, key: str) -> DataFrame:
     return orders.groupBy(key).agg(F.sum("final_amount").alias("_revenue"),
-                                   F.count(F.lit(1)).alias("_orders"))
+                                   order_count(orders).alias("_orders"))
 
 
 def revenue_by_cuisine(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
@@ -117,7 +118,7 @@ def revenue_by_city(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def orders_by_time_slot(orders: DataFrame) -> DataFrame:
     """Orders per stored slot value, unexpected and null slots included."""
     return (orders.groupBy(F.col("order_time_slot").alias("time_slot"))
-            .agg(F.count(F.lit(1)).alias("orders")))
+            .agg(order_count(orders).alias("orders")))
 
 
 def catalog_diet_mix(items: DataFrame) -> DataFrame:

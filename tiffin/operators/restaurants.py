@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tiffin.functions import calendar
 from tiffin.functions.rounding import mean_of, share_pct
 from tiffin.operators.ranking import top_k_per_group
+from tiffin.operators.summaries import order_count
 
 
 def _restrict(df: DataFrame, ids: Sequence[int] | None) -> DataFrame:
@@ -100,7 +101,7 @@ def demand_by_time_slot(orders: DataFrame, restaurants: DataFrame,
     """Orders per restaurant in each of the four slots, zero-filled."""
     counts = (_restrict(orders, ids).filter(F.col("order_time_slot").isin(calendar.TIME_SLOTS))
               .groupBy("restaurant_id", F.col("order_time_slot").alias("time_slot"))
-              .agg(F.count(F.lit(1)).alias("orders")))
+              .agg(order_count(orders).alias("orders")))
     return _zero_filled(counts, restaurants, "time_slot", calendar.TIME_SLOTS, ids)
 
 
@@ -112,7 +113,7 @@ def demand_by_weekday(orders: DataFrame, restaurants: DataFrame,
     counts = (_restrict(orders, ids).filter(in_calendar)
               .groupBy("restaurant_id",
                        calendar.weekday_name(F.col("order_date")).alias("weekday"))
-              .agg(F.count(F.lit(1)).alias("orders")))
+              .agg(order_count(orders).alias("orders")))
     return _zero_filled(counts, restaurants, "weekday", calendar.WEEKDAYS, ids)
 
 
@@ -129,14 +130,14 @@ def monthly_orders(orders: DataFrame, ids: Sequence[int] | None = None) -> DataF
     return (_restrict(orders, ids)
             .groupBy("restaurant_id",
                      calendar.month_year(F.col("order_date")).alias("month_year"))
-            .agg(F.count(F.lit(1)).alias("orders")))
+            .agg(order_count(orders).alias("orders")))
 
 
 def restaurant_season_veg(orders: DataFrame, ids: Sequence[int] | None = None) -> DataFrame:
     """Vegetarian share of each restaurant's orders per season tag (null its own group)."""
     out = (_restrict(orders, ids).groupBy("restaurant_id", "veg_season_tag")
-           .agg(F.count(F.lit(1)).alias("orders"),
-                F.count_if(F.col("is_veg_order") == 1).alias("_veg")))
+           .agg(order_count(orders).alias("orders"),
+                order_count(orders, F.col("is_veg_order") == 1).alias("_veg")))
     return out.select("restaurant_id", "veg_season_tag", "orders",
                       share_pct(F.col("_veg"), F.col("orders")).alias("veg_pct"))
 

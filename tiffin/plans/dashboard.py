@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tiffin.functions import calendar
 from tiffin.operators import lines as line_ops
 from tiffin.operators import restaurants as r
+from tiffin.operators.summaries import summarize_orders
 from tiffin.session import checkpoint_dir
 from tiffin.sources.tables import Star
 
@@ -50,14 +51,19 @@ def restaurant_dashboard(star: Star, ids: Sequence[int] | None = None, top_k: in
         "item_name", "veg_flag").agg(F.sum("quantity").alias("quantity"))
         .checkpoint(eager=True))
     orders = star.fact_orders
+    if ids is not None:
+        orders = orders.filter(F.col("restaurant_id").isin(list(ids)))
+    # Demand by slot, weekday, month and season comes from one summary by day.
+    keys = ("restaurant_id", "order_date", "order_time_slot", "veg_season_tag", "is_veg_order")
+    per_day = summarize_orders(orders, *keys).select(*keys, "orders").checkpoint()
     dims = star.dim_restaurant
 
     kpis = r.restaurant_kpis(orders, per_month_dish, dims, ids).select(
         "restaurant_id", F.struct(*KPI_FIELDS).alias("kpis"))
-    by_slot = (r.demand_by_time_slot(orders, dims, ids).groupBy("restaurant_id")
+    by_slot = (r.demand_by_time_slot(per_day, dims, ids).groupBy("restaurant_id")
                .agg(F.map_from_entries(F.collect_list(F.struct("time_slot", "orders")))
                     .alias("by_slot")))
-    by_weekday = (r.demand_by_weekday(orders, dims, ids=ids).groupBy("restaurant_id")
+    by_weekday = (r.demand_by_weekday(per_day, dims, ids=ids).groupBy("restaurant_id")
                   .agg(F.map_from_entries(F.collect_list(F.struct("weekday", "orders")))
                        .alias("by_weekday")))
     veg_split = _collect_sorted(r.restaurant_veg_split(per_month_dish, ids), "veg_split",
@@ -67,9 +73,9 @@ def restaurant_dashboard(star: Star, ids: Sequence[int] | None = None, top_k: in
         .agg(F.sum("quantity").cast("bigint").alias("units")),
         "monthly_veg", [F.col("month_year"), F.col("veg_flag")],
         ["month_year", "veg_flag", "units"])
-    monthly = _collect_sorted(r.monthly_orders(orders, ids), "monthly", [F.col("month_year")],
+    monthly = _collect_sorted(r.monthly_orders(per_day, ids), "monthly", [F.col("month_year")],
                               ["month_year", "orders"])
-    season_veg = _collect_sorted(r.restaurant_season_veg(orders, ids), "season_veg",
+    season_veg = _collect_sorted(r.restaurant_season_veg(per_day, ids), "season_veg",
                                  [F.col("veg_season_tag").isNull(), F.col("veg_season_tag")],
                                  ["veg_season_tag", "veg_pct"])
     top_items = _collect_sorted(r.restaurant_top_items(per_month_dish, top_k, ids),

@@ -27,6 +27,12 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
+def _computed(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """The result kept in the shared checkpoint folder, for jobs that write and return it."""
+    checkpoint_dir(spark)
+    return df.checkpoint()
+
+
 # ---------------------------------------------------------------- raw -> star
 
 def partner_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,8 +164,8 @@ def combo_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_report(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and revenue per known restaurant with orders, also written as CSV."""
-    report = analytics.sales_report(_t(spark, folder, "fact_orders"),
-                                    _t(spark, folder, "dim_restaurant"))
+    report = _computed(spark, analytics.sales_report(_t(spark, folder, "fact_orders"),
+                                                     _t(spark, folder, "dim_restaurant")))
     exports.export_sales_report(report, _work_folder(spark, "sales_report"))
     return report
 
@@ -167,9 +173,9 @@ def sales_report(spark: SparkSession, folder: str) -> DataFrame:
 def denormalize_orders(spark: SparkSession, folder: str) -> DataFrame:
     """One flat row per order with customer and restaurant attributes, also
     written as CSV sorted by order id."""
-    flat = analytics.denormalize_orders(_t(spark, folder, "fact_orders"),
-                                        _t(spark, folder, "dim_customer"),
-                                        _t(spark, folder, "dim_restaurant"))
+    flat = _computed(spark, analytics.denormalize_orders(_t(spark, folder, "fact_orders"),
+                                                         _t(spark, folder, "dim_customer"),
+                                                         _t(spark, folder, "dim_restaurant")))
     exports.export_denormalized_orders(flat, _work_folder(spark, "denormalize_orders"))
     return flat
 
@@ -488,7 +494,7 @@ def mining_summary(spark: SparkSession, folder: str) -> DataFrame:
 def mining_report(spark: SparkSession, folder: str) -> DataFrame:
     """Top pair rules with a suggested merchandising action, written with the
     segment summary as two CSV downloads."""
-    rules, summary = reports.mining_report(read_star(spark, folder))
+    rules, summary = (_computed(spark, x) for x in reports.mining_report(read_star(spark, folder)))
     exports.export_mining_report(rules, summary, _work_folder(spark, "mining_report"))
     return rules
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.operators import analytics, baskets, lines, ranking, segments
+from tiffin.operators.summaries import summarize_orders
 from tiffin.session import checkpoint_dir
 from tiffin.sources.tables import Star
 
@@ -95,16 +96,22 @@ def dashboard_bundle(star: Star, segment_rows: DataFrame | None = None) -> DataF
     # The four dish rankings share one small aggregate, materialised once.
     checkpoint_dir(spark)
     enriched = ranking.dish_units(lines.enrich_lines(i, o, d)).checkpoint(eager=True)
+    # So do the figures on orders: one summary by restaurant and month, one by customer.
+    per_month = summarize_orders(
+        o, "restaurant_id", F.trunc("order_date", "month").alias("order_date"), "order_time_slot",
+        "veg_season_tag", "is_veg_order", "discount_pct").checkpoint()
+    per_customer = summarize_orders(o, "customer_id", "veg_season_tag", "is_veg_order").select(
+        "customer_id", "veg_season_tag", "is_veg_order", "orders", "final_amount").checkpoint()
     if segment_rows is None:
         segment_rows = segments.customer_segments(o, c)
     parts: dict[str, DataFrame] = {
-        "monthly_veg_trend": analytics.monthly_veg_trend(o),
-        "season_veg_trend": analytics.season_veg_trend(o),
-        "diet_season_trend": analytics.diet_season_trend(o, c),
-        "discount_impact": analytics.discount_impact(o),
-        "revenue_by_cuisine": analytics.revenue_by_cuisine(o, rs),
-        "revenue_by_city": analytics.revenue_by_city(o, c),
-        "orders_by_time_slot": analytics.orders_by_time_slot(o),
+        "monthly_veg_trend": analytics.monthly_veg_trend(per_month),
+        "season_veg_trend": analytics.season_veg_trend(per_month),
+        "diet_season_trend": analytics.diet_season_trend(per_customer, c),
+        "discount_impact": analytics.discount_impact(per_month),
+        "revenue_by_cuisine": analytics.revenue_by_cuisine(per_month, rs),
+        "revenue_by_city": analytics.revenue_by_city(per_customer, c),
+        "orders_by_time_slot": analytics.orders_by_time_slot(per_month),
         "top_items": ranking.top_items(enriched),
         "top_veg_season_items": ranking.top_veg_season_items(enriched),
         "market_basket_rules": baskets.top_rules(baskets.pair_rules(
@@ -113,7 +120,7 @@ def dashboard_bundle(star: Star, segment_rows: DataFrame | None = None) -> DataF
         "top_items_by_weekday": ranking.top_items_by_weekday(enriched),
         "segment_summary": segments.segment_summary(segment_rows),
     }
-    kpis = analytics.platform_kpis(o, c, rs)
+    kpis = analytics.platform_kpis(per_month, c, rs)
     sections: dict[str, Column] = {
         "kpis": kpis.select(F.struct(*[F.col(f) for f in kpis.columns])).scalar()}
     for name, df in parts.items():
