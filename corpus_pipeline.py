@@ -15,40 +15,66 @@ from tiffin.llm.tokens import tokenizer_definition
 from tiffin.llm.toxicity import score_toxicity, train_toxicity
 from tiffin.session import checkpoint_dir
 
-# A text is dropped if no language reaches this share of its words.
-LEAST_SHARE = 0.3
+
+def _apart(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns that an operator uses, and all others out of its way in the column ``rest``."""
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*used, F.struct(*rest).alias("rest"))
+
+
+def _restored(found: DataFrame, docs: DataFrame, *used: str) -> DataFrame:
+    """The rows that an operator left, with the columns of ``docs`` as they were."""
+    return found.select(*[F.col(c) if c in used else F.col("rest")[c].alias(c)
+                          for c in docs.columns])
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without an identifiable language, such as those without letters."""
-    found = identify_languages(docs, train_languages(docs))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SHARE)).select(
-        *docs.columns)
+    """Drop documents in none of the corpus' languages, such as those without letters.
+
+    The languages are learned from the documents that name one. A text is dropped
+    when its letter sequences are no likelier in any of them than by chance. Null
+    and empty texts go too; repeated rows are treated alike, and all columns stay.
+    """
+    found = identify_languages(_apart(docs, "text"), train_languages(docs))
+    return _restored(found.where((F.col("lang_pred") != UNKNOWN) & (F.col("fit") > 0)), docs, "text")
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that score as toxic."""
+    """Drop documents that score as toxic; null and empty texts are not, and all columns stay."""
     model = train_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_toxicity(docs, model).where("score < 0.5").select(*docs.columns)
+    found = score_toxicity(_apart(docs, "doc_id", "text"), model)
+    return _restored(found.where("score < 0.5"), docs, "doc_id", "text")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies; rows without an id all stay."""
-    dropped = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    left = docs.join(dropped, "doc_id", "left_anti")
-    return left.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(
-        left.where("doc_id IS NULL"))
+    """Keep one document of each group of near copies.
+
+    Rows without an id all stay. Of rows that share an id, the smallest by its
+    other columns stays, so that reruns agree.
+    """
+    dropped = near_duplicates(docs).where("NOT kept").select("doc_id")
+    repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select(
+        "doc_id")
+    once = docs.join(dropped.union(repeated), "doc_id", "left_anti")
+    several = _apart(docs, "doc_id").join(repeated, "doc_id", "left_semi").join(
+        dropped, "doc_id", "left_anti").groupBy("doc_id").agg(F.min("rest").alias("rest"))
+    return once.select(*docs.columns).union(_restored(several, docs, "doc_id"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop documents so that the sources reach their target weights."""
-    mixed = mix_sources(docs.withColumn("size", n_words()))
-    return mixed.where("copies > 0").withColumn(
-        "copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*docs.columns)
+    """Repeat or drop documents so that the sources reach their target weights.
+
+    A null source is a source like any other; texts without words weigh nothing.
+    All columns stay.
+    """
+    sized = _apart(docs, "doc_id", "source", "text").withColumn("size", n_words())
+    copies = mix_sources(sized).where("copies > 0").withColumn(
+        "copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    return _restored(copies, docs, "doc_id", "source", "text")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into sequences of 1024 tokens."""
+    """Tokenize all documents, null and empty ones too, and pack them into sequences of 1024."""
     return pack_documents(docs, tokenizer_definition("byte_bpe_50k.json"))
 
 
