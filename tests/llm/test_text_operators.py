@@ -233,3 +233,16 @@ def test_licence_inside_a_long_line_is_found(spark):
     files = spark.createDataFrame(rows, "path string, text string")
     assert {r.path: r.licence for r in scan_licences(files).collect()} == {
         "prose": "GPL-3.0", "code.js": "MIT", "plain": None}
+
+
+@pytest.mark.parametrize("around", ["{}", "intro\n{}\nmore", "var a = 1; " * 30 + "{} and so on " + "b(a); " * 30])
+def test_common_remarks_name_their_licence(spark, around):
+    remarks = {"SPDX-License-Identifier: MIT": "MIT", "SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+               "SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0",
+               "SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0",
+               "This project is distributed under the MIT License.": "MIT",
+               "It is available under the Apache License, Version 2.0.": "Apache-2.0",
+               "This project is Apache-2.0 licensed.": "Apache-2.0",
+               "He lost his driving license.": None}
+    files = spark.createDataFrame([(k, around.format(k)) for k in remarks], "path string, text string")
+    assert {r.path: r.licence for r in scan_licences(files).collect()} == remarks

@@ -19,7 +19,8 @@ LETTERS_END[[c for c in range(128) if not chr(c).isalpha()]] = True
 CODES = 1 << 16
 SMOOTHING = 0.5
 ROUNDS = 8
-MOST_LANGUAGES = 3
+# Mean log-likelihood of a letter sequence if all were equally likely.
+CHANCE = -np.log(CODES)
 UNKNOWN = "und"
 
 
@@ -101,10 +102,12 @@ def language_sets(likelihood: np.ndarray, first: np.ndarray) -> np.ndarray:
     share, _ = mixture(likelihood, first, everything)
     rank = np.argsort(np.argsort(-share, axis=1, kind="stable"), axis=1)
     best, best_value = np.zeros_like(share), np.full(len(first), -np.inf)
-    for k in range(1, min(MOST_LANGUAGES, likelihood.shape[1]) + 1):
+    for k in range(1, likelihood.shape[1] + 1):
         share, value = mixture(likelihood, first, (rank < k).astype(np.float32) + 1e-30)
         value = value - 0.5 * k * np.log(count + 1)
         better = value > best_value
+        if not better.any():
+            break
         best[better], best_value[better] = share[better], value[better]
     return best
 
@@ -113,17 +116,21 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Find the languages of every whole text.
 
     Keeps the columns of ``docs`` and adds or replaces ``lang_pred``, the
-    language with the largest share of the words, and ``score``, that share.
-    A null text, a text without a letter, and every text under an empty model
-    get ``und`` and 0.
+    language with the largest share of the words, ``score``, that share, and
+    ``fit``, how much likelier than by chance its letter sequences are in the
+    best language of each word (mean log ratio; 0 or less: like none of the
+    languages). A null text, a text without a letter, and every text under an
+    empty model get ``und`` and 0. Repeated rows get equal results, and of
+    languages with equal shares the first by name is taken.
     """
-    docs = docs.drop("lang_pred", "score")
+    docs = docs.drop("lang_pred", "score", "fit")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, table = shared.value.names, shared.value.table
         for batch in batches:
-            found, score = np.full(len(batch), -1), np.zeros(len(batch))
+            found = np.full(len(batch), -1)
+            score, gain = np.zeros(len(batch)), np.zeros(len(batch))
             for row, data, offsets in slices(batch.column("text")) if names else ():
                 starts, stops, first = words(data, offsets, LETTERS_END)
                 texts = np.flatnonzero(np.diff(first))
@@ -132,17 +139,22 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 inside = ~LETTERS_END[data]
                 at = np.cumsum(inside) - 1
                 fit = np.add.reduceat(table[letter_codes(data)[inside]], at[starts], axis=0)
-                fit = np.exp(fit - fit.max(axis=1, keepdims=True)) + np.float32(1e-12)
+                best = fit.max(axis=1, keepdims=True)
+                letters = np.add.reduceat(stops - starts, first[texts])
+                gain[row + texts] = np.add.reduceat(best[:, 0], first[texts]) / letters - CHANCE
+                fit = np.exp(fit - best) + np.float32(1e-12)
                 share = language_sets(fit, first[texts])
                 found[row + texts] = share.argmax(axis=1)
                 score[row + texts] = share.max(axis=1)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([names[k] if k >= 0 else None for k in found],
-                                          pa.string()), pa.array(np.clip(score, 0, 1))],
-                [*batch.schema.names, "lang_pred", "score"])
+                                          pa.string()), pa.array(np.clip(score, 0, 1)),
+                 pa.array(gain)], [*batch.schema.names, "lang_pred", "score", "fit"])
 
-    schema = StructType([*docs.schema, *StructType.fromDDL("lang_pred string, score double")])
+    schema = StructType([*docs.schema, *StructType.fromDDL(
+        "lang_pred string, score double, fit double")])
     found = docs.mapInArrow(identify, schema)
     known = F.coalesce(F.col("text").rlike("\\p{L}"), F.lit(False)) & F.col("lang_pred").isNotNull()
     return (found.withColumn("score", F.when(known, F.col("score")).otherwise(0.0))
+            .withColumn("fit", F.when(known, F.col("fit")).otherwise(0.0))
             .withColumn("lang_pred", F.when(known, F.col("lang_pred")).otherwise(UNKNOWN)))

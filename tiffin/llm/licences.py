@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,36 +73,47 @@ NOTICES = [
     ("MPL-2.0", "Mozilla Public License Version 2.0"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
+# Every identifier also stands in tags and in short remarks.
+REMARKS = ("SPDX-License-Identifier: {0}", "{0} licensed", "under the {0} License")
+NOTICES += [(name, remark.format(name + end)) for name in sorted({x for x, _ in NOTICES})
+            for end in (("", "-only", "-or-later") if "GPL" in name else ("",))
+            for remark in REMARKS]
+NAMES = "mit|apache|bsd|l?gpl|agpl|gnu|mozilla|mpl|creative commons|cc[ -]by|cc0|isc"
 CUE = ("(?i)licen[sc]e|permission is hereby|redistribution and use|public domain|free software"
        "|creative commons|released under|permission to use, copy")
+# Where a passage inside a longer line starts: at a licence word, or before it at a name or verb.
+START = (f"{CUE.removeprefix('(?i)')}|spdx-|(?:distribut|availab|provid|publish)[a-z]* under"
+         f"|\\b(?:{NAMES})(?:[ -][a-z0-9.]+){{0,3}}?[ -]licen[sc]e")
 # The conditions of a BSD licence are one notice, over all their paragraphs.
-CONDITIONS = "(?is)redistribution and use in source.{0,3000}?this software is provided"
-# Passages inside longer lines: a licence word and so many words after it, if they name a licence.
-FOLLOWING = (3, 4, 6, 8, 10, 42)
-NAMED = ("(?i)\\b(mit|apache|bsd|l?gpl|agpl|gnu|mozilla|mpl|creative commons|cc by|cc0|isc)\\b"
-         "|permission (is hereby|to use)|unencumbered")
+CONDITIONS = "(?is)redistribution and use in source.*?this software is provided"
+NAMED = f"(?i)\\b({NAMES})\\b|permission (is hereby|to use)|unencumbered"
 LICENCE_FILE = "(?i)^(un)?licen[sc]e([.-].*)?$|^copying([.-].*)?$"
 LEAST_SIMILARITY = 0.6
 
 
+TERM = "[a-z0-9]+(?:[.][0-9]+)*"
+# Passages have as many words as some notice has.
+LENGTHS = sorted({len(re.findall(TERM, notice.lower())) for _, notice in NOTICES
+                  if not notice.startswith("Redistribution")})
+
+
 def _terms(text: str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit("[a-z0-9]+(?:[.][0-9]+)*"), F.lit(0))
+    return F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0))
 
 
 def _passages_within(text: str) -> Column:
-    """The words from every licence word on, in several lengths, where they name a licence."""
-    cue = CUE.removeprefix("(?i)")
+    """The words from every start of a notice on, in the lengths of notices, if they name one."""
     found = [F.regexp_extract_all(text, F.lit(
-        f"(?i)(?=((?:{cue})[a-z]*(?:[^a-z0-9]{{1,40}}+[a-z0-9.]{{1,40}}+){{0,{n}}}))"), F.lit(1))
-        for n in FOLLOWING]
+        f"(?i)(?=((?:{START})[a-z]*(?:[^a-z0-9]++[a-z0-9.]++){{0,{n - 1}}}))"), F.lit(1))
+        for n in LENGTHS]
     return F.filter(F.array_distinct(F.flatten(F.array(*found))), lambda p: p.rlike(NAMED))
 
 
 def notice_licences(passages: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
     """The known notice most similar to each distinct ``passage``.
 
-    Terms are weighted by their count and by how few of all passages and
-    notices hold them. Returns ``passage``, ``licence`` and ``similarity`` for
+    Terms are weighted by their count and by how few of the notices hold them,
+    so that a file's licence doesn't depend on other files. Returns ``passage``, ``licence`` and ``similarity`` for
     cosines of at least ``least``; ties go to the first identifier.
     """
     notices = passages.sparkSession.createDataFrame(NOTICES, "licence string, notice string")
@@ -109,10 +122,11 @@ def notice_licences(passages: DataFrame, least: float = LEAST_SIMILARITY) -> Dat
              .withColumn("id", F.md5("passage")))  # long passages are not repeated per term
     counts = staged(texts.select("id", "licence", F.explode(_terms("passage")).alias("term"))
                     .groupBy("id", "licence", "term").agg(F.count("*").alias("n")), "terms")
-    total = texts.count()
-    rarity = counts.groupBy("term").agg(
-        (F.log(F.lit(1.0 + total) / (1 + F.count("*"))) + 1).alias("rarity"))
-    weighted = counts.join(rarity, "term").withColumn("weight", F.col("n") * F.col("rarity"))
+    holding = counts.where("licence IS NOT NULL").groupBy("term").agg(
+        F.count_distinct("id").alias("notices"))
+    rarity = F.log((1.0 + len(NOTICES)) / (1 + F.coalesce("notices", F.lit(0)))) + 1
+    weighted = counts.join(F.broadcast(holding), "term", "left").withColumn(
+        "weight", F.col("n") * rarity)
     length = F.sqrt(F.sum(F.col("weight") ** 2)).alias("length")
     wanted = weighted.where("licence IS NULL")
     known = weighted.where("licence IS NOT NULL")
@@ -137,8 +151,8 @@ def scan_licences(files: DataFrame) -> DataFrame:
 
     ``files`` needs ``path`` (parts separated by ``/``) and ``text``; other
     columns are ignored. Lines and paragraphs with a licence word, and the
-    words that follow one anywhere in the text, are compared with the known notices; the most similar one names the file's licence. A
-    file without one takes that of the licence file (LICENSE, COPYING) in the
+    words that follow one anywhere in the text, are compared with the known
+    notices; the most similar one names the file's licence. A file without one takes that of the licence file (LICENSE, COPYING) in the
     nearest folder above it; of several there, the first name with a licence
     counts. Returns per row ``path``, ``licence``, ``similarity`` and
     ``licensed_by``, the path of the file that states the licence; all null
