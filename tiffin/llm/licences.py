@@ -74,7 +74,7 @@ NOTICES = [
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 # Every identifier also stands in tags and in short remarks.
-REMARKS = ("SPDX-License-Identifier: {0}", "{0} licensed", "under the {0} License")
+REMARKS = ("SPDX-License-Identifier: {0}", "{0} licensed", "{0} License")
 NOTICES += [(name, remark.format(name + end)) for name in sorted({x for x, _ in NOTICES})
             for end in (("", "-only", "-or-later") if "GPL" in name else ("",))
             for remark in REMARKS]
@@ -92,9 +92,19 @@ LEAST_SIMILARITY = 0.6
 
 
 TERM = "[a-z0-9]+(?:[.][0-9]+)*"
-# Passages have as many words as some notice has.
-LENGTHS = sorted({len(re.findall(TERM, notice.lower())) for _, notice in NOTICES
-                  if not notice.startswith("Redistribution")})
+
+
+def _lengths() -> list[int]:
+    """Numbers of words such that every notice has one of them, or at most a fifth more."""
+    found = [1]  # the words that start a passage may name a licence by themselves
+    for n in sorted(len(re.findall(TERM, notice.lower())) for _, notice in NOTICES
+                    if not notice.startswith("Redistribution")):
+        if n > 1.2 * found[-1]:
+            found.append(n)
+    return found
+
+
+LENGTHS = _lengths()
 
 
 def _terms(text: str) -> Column:
