@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -119,40 +121,45 @@ def _passages_within(text: str) -> Column:
     return F.filter(F.array_distinct(F.flatten(F.array(*found))), lambda p: p.rlike(NAMED))
 
 
+def _notice_terms() -> list[tuple[str, str, int, float, float]]:
+    """Term, licence, number of the notice, rarity of the term, and its share of the notice."""
+    counts = [Counter(re.findall(TERM, notice.lower())) for _, notice in NOTICES]
+    holding = Counter(term for c in counts for term in c)
+    rarity = {term: math.log((1 + len(NOTICES)) / (1 + n)) + 1 for term, n in holding.items()}
+    rows = []
+    for k, c in enumerate(counts):
+        length = math.hypot(*(n * rarity[term] for term, n in c.items()))
+        rows += [(term, NOTICES[k][0], k, rarity[term], n * rarity[term] / length)
+                 for term, n in c.items()]
+    return rows
+
+
 def notice_licences(passages: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
     """The known notice most similar to each distinct ``passage``.
 
     Terms are weighted by their count and by how few of the notices hold them,
-    so that a file's licence doesn't depend on other files. Returns ``passage``, ``licence`` and ``similarity`` for
-    cosines of at least ``least``; ties go to the first identifier.
+    so that a file's licence doesn't depend on other files. Returns ``passage``,
+    ``licence`` and ``similarity`` for cosines of at least ``least``; ties go to
+    the first identifier.
+
+    Passages are shuffled once, by checksum; the terms of the notices are few and
+    go to them.
     """
-    notices = passages.sparkSession.createDataFrame(NOTICES, "licence string, notice string")
-    texts = (passages.select("passage", F.lit(None).cast("string").alias("licence")).distinct()
-             .union(notices.select("notice", "licence"))
-             .withColumn("id", F.md5("passage")))  # long passages are not repeated per term
-    counts = staged(texts.select("id", "licence", F.explode(_terms("passage")).alias("term"))
-                    .groupBy("id", "licence", "term").agg(F.count("*").alias("n")), "terms")
-    holding = counts.where("licence IS NOT NULL").groupBy("term").agg(
-        F.count_distinct("id").alias("notices"))
-    rarity = F.log((1.0 + len(NOTICES)) / (1 + F.coalesce("notices", F.lit(0)))) + 1
-    weighted = counts.join(F.broadcast(holding), "term", "left").withColumn(
-        "weight", F.col("n") * rarity)
-    length = F.sqrt(F.sum(F.col("weight") ** 2)).alias("length")
-    wanted = weighted.where("licence IS NULL")
-    known = weighted.where("licence IS NOT NULL")
-    products = (wanted.select("id", "term", "weight")
-                .join(known.select("licence", F.col("id").alias("notice"), "term",
-                                   F.col("weight").alias("other")), "term")
-                .groupBy("id", "licence", "notice")
-                .agg(F.sum(F.col("weight") * F.col("other")).alias("product")))
-    scored = (products.join(wanted.groupBy("id").agg(length), "id")
-              .join(known.groupBy("licence", F.col("id").alias("notice"))
-                    .agg(length.alias("notice_length")), ["licence", "notice"])
-              .withColumn("similarity",
-                          F.col("product") / (F.col("length") * F.col("notice_length"))))
-    best = F.min(F.struct((-F.round("similarity", 9)).alias("order"), "licence"))
-    return (scored.where(F.col("similarity") >= least).groupBy("id").agg(best.alias("best"))
-            .join(texts.where("licence IS NULL").select("id", "passage"), "id")
+    notices = F.broadcast(passages.sparkSession.createDataFrame(
+        _notice_terms(), "term string, licence string, notice int, rarity double, share double"))
+    most = math.log(1 + len(NOTICES)) + 1
+    texts = passages.select(F.md5("passage").alias("id"), "passage").dropDuplicates(["id"])
+    counts = texts.select("id", F.explode(_terms("passage")).alias("term")).groupBy(
+        "id", "term").agg(F.count("*").alias("n"))
+    weight = F.col("n") * F.coalesce("rarity", F.lit(most))
+    lengths = (counts.join(notices.select("term", "rarity").distinct(), "term", "left")
+               .groupBy("id").agg(F.sqrt(F.sum(weight ** 2)).alias("length")))
+    products = (counts.join(notices, "term").groupBy("id", "licence", "notice")
+                .agg(F.sum(weight * F.col("share")).alias("product")))
+    similarity = F.round(F.col("product") / F.col("length"), 9)
+    best = F.min(F.struct((-similarity).alias("order"), "licence")).alias("best")
+    return (products.join(lengths, "id").where(similarity >= least).groupBy("id").agg(best)
+            .join(texts, "id")
             .select("passage", "best.licence", (-F.col("best.order")).alias("similarity")))
 
 
