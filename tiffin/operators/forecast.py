@@ -1,8 +1,9 @@
-"""Forecast of units for coming fasting weeks, per restaurant and diet."""
+"""Forecasts: units for coming fasting weeks, and customers who will order again."""
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,3 +81,32 @@ def fasting_stock_forecast(items: DataFrame, orders: DataFrame, dishes: DataFram
             .select("restaurant_id", "diet",
                     F.coalesce(F.try_divide(smoothed * ahead, past), F.lit(0.0)).cast("double")
                     .alias("forecast_units"), F.col("actual_units").cast("bigint")))
+
+
+def customer_return_forecast(orders: DataFrame, first: dt.date = dt.date(2025, 10, 1),
+                             last: dt.date = dt.date(2025, 10, 30)) -> DataFrame:
+    """Chance that each customer with earlier orders orders again from ``first`` to ``last``.
+
+    Only orders dated before ``first`` are learned from. Customers order at random
+    times, each at a rate of their own, and these rates follow a gamma
+    distribution. Its shape comes from the mean and variance of the orders per
+    customer, so one who ordered once is drawn towards the usual rate and one
+    who ordered often keeps their own. Without any spread all have the same rate.
+    ``returned`` tells who did order in the period, for comparison.
+    """
+    day = F.col("order_date")
+    customers = (orders.where(F.col("customer_id").isNotNull() & (day <= F.lit(last)))
+                 .groupBy("customer_id")
+                 .agg(F.count_if(day < F.lit(first)).alias("n"), F.min("order_date").alias("since"),
+                      F.max((day >= F.lit(first)).cast("int")).alias("returned"))
+                 .where("n > 0"))
+    usual = customers.agg(F.avg("n").alias("mean"), F.var_pop("n").alias("spread"),
+                          F.min("since").alias("since")).first()
+    if usual.mean is None:
+        return customers.select("customer_id", F.lit(0.0).alias("return_probability"), "returned")
+    known, ahead = (first - usual.since).days, (last - first).days + 1
+    excess = max(usual.spread - usual.mean, 1e-6 * usual.mean)
+    shape = usual.mean ** 2 / excess
+    stays_away = -(shape + F.col("n")) * math.log1p(ahead / (known + shape / usual.mean * known))
+    return customers.select("customer_id", (-F.expm1(stays_away)).alias("return_probability"),
+                            "returned")

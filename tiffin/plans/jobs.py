@@ -15,8 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.operators import (analytics, baskets, catalog, cleaning, forecast, lines, order_log,
-                              prices, ranking, reach, restaurants, segments, warehouse)
+from tiffin.operators import (analytics, baskets, catalog, cleaning, forecast, lines, menus,
+                              order_log, prices, ranking, reach, restaurants, segments, warehouse)
 from tiffin.plans import dashboard, etl, exports, loads, logged_orders, refresh, reports, suggest
 from tiffin.plans import recommend as recommend_plan
 from tiffin.session import checkpoint_dir
@@ -592,6 +592,19 @@ def fasting_stock_forecast(spark: SparkSession, folder: str) -> DataFrame:
                                          "dim_restaurant", "seasons")])
 
 
+def customer_return_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that each customer orders again in October 2025, from earlier orders alone."""
+    return forecast.customer_return_forecast(_t(spark, folder, "fact_orders"))
+
+
+def menu_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Five dishes that each restaurant never sold and that sell best at its peers."""
+    sold = lines.star_lines(_t(spark, folder, "fact_order_items"), _t(spark, folder, "fact_orders"),
+                            _t(spark, folder, "dim_food_item"), ("restaurant_id",),
+                            ("item_name", "veg_flag"))
+    return menus.menu_gaps(sold, _t(spark, folder, "dim_restaurant"))
+
+
 def delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Delivery time, rating and late share per restaurant and day slot."""
     return analytics.delivery_performance(_t(spark, folder, "fact_orders"))
