@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.llm.components import connected_components, staged
+from tiffin.llm.components import connected_components, spread_join, staged
 from tiffin.llm.text import mixed, text_shingles
 
 BANDS, ROWS = 48, 5
@@ -239,18 +239,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     if they share ``percent`` per cent of their joint set. Returns per row
     ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable by
     links) and ``kept`` (whether that is the document itself). Texts without
-    words are linked with nothing. Rows with the same id count as one document
-    and rows without an id stay alone (with a null component).
+    words are linked with nothing. Rows with the same id count as one document.
+    Rows without an id belong to the documents with an equal set, if there are
+    any, and have a null component otherwise.
 
     Equal sets are merged first, so copies cost nothing further. Bands of a
     MinHash signature propose pairs, their low bits estimate the similarity,
     and the full sets decide. A similar pair shares no band once in 400,000.
     """
     prints = staged(fingerprints(docs, width), "fingerprints")
-    sets = (prints.where("shingle_set IS NOT NULL AND doc_id IS NOT NULL")
-            .groupBy("shingle_set").agg(F.min("doc_id").alias("least")))
+    sets = (prints.where("shingle_set IS NOT NULL")
+            .groupBy("shingle_set").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")))
     sets = staged(sets, "sets")
-    texts = (prints.join(sets, "shingle_set").where("doc_id = least")
+    texts = (spread_join(prints, sets, "shingle_set").where("doc_id = least")
              .dropDuplicates(["doc_id", "shingle_set"])
              .select("doc_id", "n_shingles", "bands", "signature"))
     texts = staged(texts, "texts")
@@ -266,6 +267,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
         F.col("node").alias("least"), "component")
     classes = sets.join(groups, "least", "left")
     component = F.coalesce("component", "least", "doc_id")
-    return (prints.join(classes, "shingle_set", "left")
+    known = prints.select("doc_id", "n_shingles", "shingle_set")
+    found = spread_join(known, classes, "shingle_set")
+    alone = known.where("shingle_set IS NULL")
+    return (found.unionByName(alone, allowMissingColumns=True)
             .select("doc_id", "n_shingles", component.alias("component_id"),
                     F.col("doc_id").eqNullSafe(component).alias("kept")))
