@@ -14,7 +14,8 @@ from tiffin.llm.vectors import matrix, usable
 
 PIVOTS = 24
 PIVOT_SAMPLE = 2048
-QUERY_BLOCK = 16_384
+# Numbers in a block of vectors.
+BLOCK_NUMBERS = 1 << 19
 EVALUATED_AT_ONCE = 128
 
 
@@ -60,75 +61,96 @@ class Candidates:
             self.scores, self.names = scores[best], found[best]
 
 
+def packed_blocks(vectors: DataFrame, pivots: dict[int, np.ndarray], blocks: int) -> DataFrame:
+    """Vectors dealt into blocks, with their distances to the pivots of their length.
+
+    A row holds the vectors of one block and length, as integers in doubles.
+    """
+    def pack(table: pa.Table) -> pa.Table:
+        sizes = table.column("size").to_numpy()
+        rows = []
+        for size in np.unique(sizes).tolist():
+            own = table.filter(pa.array(sizes == size))
+            x = np.floor(256 * matrix(own.column("embedding")))
+            # Without a sampled vector of this length, zero is the only pivot.
+            at = pivots.get(size, np.zeros((1, size)))
+            far = np.sqrt(np.maximum(0, (x * x).sum(1)[:, None] + (at * at).sum(1)
+                                     - 2 * (x @ at.T)))
+            rows.append({"block": own.column("block")[0].as_py(), "size": size,
+                         "ids": own.column("vec_id").to_numpy().tobytes(),
+                         "vectors": x.tobytes(), "far": far.tobytes()})
+        return pa.Table.from_pylist(rows, schema=pa.schema(
+            [("block", pa.int64()), ("size", pa.int32()), ("ids", pa.binary()),
+             ("vectors", pa.binary()), ("far", pa.binary())]))
+
+    dealt = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
+    return dealt.groupBy("block").applyInArrow(
+        pack, "block long, size int, ids binary, vectors binary, far binary")
+
+
+def unpacked(row: dict, side: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, vectors and pivot distances of one side of a pair of blocks."""
+    ids = np.frombuffer(row[side]["ids"], np.int64)
+    return ids, *(np.frombuffer(row[side][x]).reshape(len(ids), -1) for x in ("vectors", "far"))
+
+
 def highest_products(vectors: DataFrame, every: int = 50, k: int = 5) -> DataFrame:
     """The k vectors with the highest integer inner product for every query vector.
 
     ``vectors`` needs ``vec_id`` and ``embedding``; other columns are ignored.
     Each component x counts as floor(256 x). Queries are the vectors whose id
-    is divisible by ``every``; a query is compared with all other vectors.
-    Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, ties to
-    the smaller id, fewer than k rows where there are fewer vectors. Vectors
-    without an id, null ones and those with null or non-finite components take
-    no part; of rows with the same id the smallest vector counts. All vectors
-    must have the same length.
+    is divisible by ``every``; a query is compared with all other vectors of its
+    length. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``,
+    ties to the smaller id, fewer than k rows where there are fewer vectors.
+    Vectors without an id, null ones and those with null or non-finite components
+    take no part; of rows with the same id the smallest vector counts. An empty
+    table gives an empty result.
 
     Distances to two dozen pivots, chosen from 2,048 sampled vectors, are
-    computed once for all vectors and stored. Queries go out in blocks of about
-    16,384, so what a task holds does not grow with the data; each task keeps
-    its k best per query, and these meet at the end.
+    computed once for all vectors and stored. Queries and vectors are packed into
+    blocks of a fixed size, and every pair of blocks is a row that Spark deals to
+    a task. A task keeps its k best per query, and these meet at the end.
     """
     spark = vectors.sparkSession
     known = (vectors.where(usable("embedding") & F.col("vec_id").isNotNull())
-             .groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
+             .groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+             .withColumn("size", F.size("embedding")))
     known = staged(known, "vectors")
-    sample = [r["embedding"] for r in known.orderBy(F.xxhash64("vec_id")).limit(PIVOT_SAMPLE)
-              .select("embedding").collect()]
-    result = "query_id long, vec_id long, score long"
-    if not sample:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    pivots = choose_pivots(np.floor(256 * np.array(sample, np.float64)))
-
-    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x = np.floor(256 * matrix(batch.column("embedding")))
-            far = np.sqrt(np.maximum(0, (x * x).sum(1)[:, None] + (pivots * pivots).sum(1)
-                                     - 2 * (x @ pivots.T)))
+    sample: dict[int, list] = {}
+    for row in (known.orderBy(F.xxhash64("vec_id")).limit(PIVOT_SAMPLE)
+                .select("size", "embedding").collect()):
+        sample.setdefault(row["size"], []).append(row["embedding"])
+    pivots = {size: choose_pivots(np.floor(256 * np.array(own, np.float64)))
+              for size, own in sample.items()}
+    queries = known.where(F.col("vec_id") % every == 0)
+    longest = known.agg(F.max("size")).first()[0] or 1
+    parts, groups = (max(1, -(-x.count() * longest // BLOCK_NUMBERS)) for x in (known, queries))
+    others = staged(packed_blocks(known, pivots, parts), "pivot-table")
+    asked = staged(packed_blocks(queries, pivots, groups), "queries")
+
+    def numbers(count: int) -> F.Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
+
+    content = F.struct("ids", "vectors", "far")
+    pairs = (asked.select("size", F.col("block").alias("group"), numbers(parts).alias("part"),
+                          content.alias("asked"))
+             .join(others.select("size", numbers(groups).alias("group"),
+                                 F.col("block").alias("part"), content.alias("others")),
+                   ["size", "group", "part"]).select("asked", "others"))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (x for b in batches for i in range(len(b)) for x in b.slice(i, 1).to_pylist()):
+            own, known_vectors = unpacked(row, "asked"), unpacked(row, "others")
+            best = [Candidates(k) for _ in own[0]]
+            for found, name, query, to_pivots in zip(best, *own, strict=True):
+                found.search(name, query, to_pivots, *known_vectors)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("vec_id"), pa.array(list(x), pa.list_(pa.float64())),
-                 pa.array(list(far), pa.list_(pa.float64()))], ["vec_id", "vector", "far"])
-
-    table = staged(known.mapInArrow(measured, "vec_id long, vector array<double>, "
-                                              "far array<double>"), "pivot-table")
-    queries = table.where(F.col("vec_id") % every == 0)
-    blocks = -(-queries.count() // QUERY_BLOCK)
-
-    def best_of(block: int) -> DataFrame:
-        own = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow()
-        shared = spark.sparkContext.broadcast(
-            (own.column("vec_id").to_numpy(), matrix(own.column("vector")),
-             matrix(own.column("far"))))
-
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            names, asked, to_pivots = shared.value
-            best = [Candidates(k) for _ in names]
-            for batch in batches:
-                others = (batch.column("vec_id").to_numpy(), matrix(batch.column("vector")),
-                          matrix(batch.column("far")))
-                for q, found in enumerate(best):
-                    found.search(names[q], asked[q], to_pivots[q], *others)
-            count = [len(x.names) for x in best]
-            if sum(count):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(names, count)),
-                     pa.array(np.concatenate([x.names for x in best])),
-                     pa.array(np.concatenate([x.scores for x in best]).astype(np.int64))],
-                    ["query_id", "vec_id", "score"])
-
-        return table.mapInArrow(search, result)
-
-    found = spark.createDataFrame([], result)
-    for block in range(blocks):
-        found = found.union(best_of(block))
+                [pa.array(np.repeat(own[0], [len(x.names) for x in best])),
+                 pa.array(np.concatenate([x.names for x in best])),
+                 pa.array(np.concatenate([x.scores for x in best]).astype(np.int64))],
+                ["query_id", "vec_id", "score"])
+
+    found = pairs.mapInArrow(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
