@@ -88,6 +88,7 @@ def test_products_of_vectors_of_unequal_length(spark, monkeypatch):
     # Made-up vectors: queries 0 and 50 have two and three components.
     rows = [(0, [1.0, 0.5], "a"), (50, [1.0, 1.0, 1.0], "a"), (1, [0.5, 0.5], "a"),
             (2, [2.0, 0.0], "a"), (3, [0.0, 0.0, 1.0], "a"), (4, [1.0], "a"), (5, [], "a")]
-    found = highest_products(spark.createDataFrame(rows, SCHEMA)).collect()
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label string")
+    found = highest_products(table).collect()
     assert {tuple(r) for r in found} == {
         (0, 1, 2, 512 * 256), (0, 2, 1, 128 * 256 + 128 * 128), (50, 1, 3, 256 * 256)}

@@ -94,6 +94,16 @@ def unpacked(row: dict, side: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return ids, *(np.frombuffer(row[side][x]).reshape(len(ids), -1) for x in ("vectors", "far"))
 
 
+def found_rows(names: np.ndarray, best: list[Candidates]) -> Iterator[pa.RecordBatch]:
+    """The candidates kept for every query, as rows."""
+    if best:
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(names, [len(x.names) for x in best])),
+             pa.array(np.concatenate([x.names for x in best])),
+             pa.array(np.concatenate([x.scores for x in best]).astype(np.int64))],
+            ["query_id", "vec_id", "score"])
+
+
 def highest_products(vectors: DataFrame, every: int = 50, k: int = 5) -> DataFrame:
     """The k vectors with the highest integer inner product for every query vector.
 
@@ -136,19 +146,19 @@ def highest_products(vectors: DataFrame, every: int = 50, k: int = 5) -> DataFra
                           content.alias("asked"))
              .join(others.select("size", numbers(groups).alias("group"),
                                  F.col("block").alias("part"), content.alias("others")),
-                   ["size", "group", "part"]).select("asked", "others"))
+                   ["size", "group", "part"]))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The best so far of the queries at hand; later blocks of a task have to beat them.
+        at, names, best = None, np.zeros(0, np.int64), []
         for row in (x for b in batches for i in range(len(b)) for x in b.slice(i, 1).to_pylist()):
             own, known_vectors = unpacked(row, "asked"), unpacked(row, "others")
-            best = [Candidates(k) for _ in own[0]]
+            if at != (row["size"], row["group"]):
+                yield from found_rows(names, best)
+                at, names, best = (row["size"], row["group"]), own[0], [Candidates(k) for _ in own[0]]
             for found, name, query, to_pivots in zip(best, *own, strict=True):
                 found.search(name, query, to_pivots, *known_vectors)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(own[0], [len(x.names) for x in best])),
-                 pa.array(np.concatenate([x.names for x in best])),
-                 pa.array(np.concatenate([x.scores for x in best]).astype(np.int64))],
-                ["query_id", "vec_id", "score"])
+        yield from found_rows(names, best)
 
     found = pairs.mapInArrow(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
