@@ -5,7 +5,7 @@ import pytest
 
 from tiffin.llm import near_vectors as module
 from tiffin.llm.near_vectors import close_pairs, near_vectors
-from tiffin.llm.nearest import highest_products
+from tiffin.llm.nearest import Block, Candidates, highest_products
 
 SCHEMA = "vec_id long, embedding array<float>, label int, score string"
 
@@ -92,3 +92,18 @@ def test_products_of_vectors_of_unequal_length(spark, monkeypatch):
     found = highest_products(table).collect()
     assert {tuple(r) for r in found} == {
         (0, 1, 2, 512 * 256), (0, 2, 1, 128 * 256 + 128 * 128), (50, 1, 3, 256 * 256)}
+
+
+def test_vectors_around_a_far_pivot_are_ruled_out_together(monkeypatch):
+    # Two made-up groups of vectors that point away from each other.
+    near = np.random.default_rng(2).integers(90, 110, (40, 4)).astype(float)
+    pivots = np.array([[100.0] * 4, [-100.0] * 4])
+    multiplied, keep = set(), Candidates._keep
+    monkeypatch.setattr(Candidates, "_keep", lambda self, some, products, names: (
+        multiplied.update(names.tolist()), keep(self, some, products, names)))
+    best = Candidates(Block.of(np.arange(10), near[:10], pivots), 5)
+    best.search(Block.of(np.arange(80), np.concatenate([near, -near]), pivots))
+    assert multiplied == set(range(40))
+    for query, scores in enumerate(best.scores.tolist()):
+        others = np.delete(near, query, axis=0) @ near[query]
+        assert scores == sorted(others.tolist(), reverse=True)[:5]
