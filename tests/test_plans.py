@@ -7,6 +7,8 @@ import os
 
 import pytest
 
+from pyspark.sql.classic.dataframe import DataFrame
+
 from tiffin.plans import jobs
 from tests.conftest import data_root
 
@@ -14,6 +16,10 @@ JOB_NAMES = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
                    if not n.startswith("_") and f.__module__ == jobs.__name__)
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas",
                 "MapInPandas", "PythonMapInArrow")
+# Jobs on order lines joined to their orders.
+LINE_JOBS = (
+    "restaurant_top_items",
+)
 # Joins that pair every row with every row of the other side.
 PAIRING_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -37,3 +43,12 @@ def test_scans_are_pruned(spark):
     plan = _plan(jobs.revenue_by_cuisine(spark, folder))
     assert "ReadSchema: struct<restaurant_id:bigint,final_amount:decimal(18,2)>" in plan
     assert "PushedFilters: [IsNotNull(restaurant_id)]" in plan
+
+
+@pytest.mark.parametrize("name", LINE_JOBS)
+def test_no_task_keeps_a_table_of_all_its_lines(spark, monkeypatch, name):
+    # Steps before a checkpoint stay visible in the plan.
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda df, eager=True: df)
+    plan = _plan(getattr(jobs, name)(spark, os.path.join(data_root(), "sf0.001")))
+    assert "order_item_id" in plan
+    assert not [x for x in plan.splitlines() if x.startswith("Keys") and "order_item_id" in x]

@@ -1,26 +1,41 @@
 """The dish-line base of the analytics: stored lines joined to orders and dishes.
 
 Stored order lines may hold exact repeated rows; a repeat is counted once.
-The repeat is removed after the join on ``order_id``: with a shuffled join
-the data is already hash-partitioned by ``order_id``, which is one of the
-de-duplication keys, so Spark removes repeats without another exchange.
+Lines are shuffled and sorted by order, where repeats lie side by side and the
+first of them is kept. A join or a grouping on ``order_id`` reuses both, and no
+task has to hold a table of all the lines it has seen.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions import calendar
 
+# About so many lines are sorted by one task.
+LINES_AT_ONCE = 250_000
 LINE_COLUMNS = ("order_item_id", "order_id", "item_id", "quantity", "unit_price", "line_total")
 
 
 def distinct_lines(items: DataFrame) -> DataFrame:
-    """Stored lines with exact repeated rows counted once."""
-    return items.select(*LINE_COLUMNS).dropDuplicates()
+    """Stored lines with exact repeated rows counted once.
+
+    Large tables are dealt into parts by their number of lines, so that a task's
+    share doesn't grow with them. Lines are counted for this when called.
+    """
+    parts = -(-items.count() // LINES_AT_ONCE)
+    usual = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = items.select(*LINE_COLUMNS)
+    # Fewer parts than usual would be shuffled once more by a join.
+    if parts > items.sparkSession.sparkContext.defaultParallelism:
+        lines = lines.repartition(max(parts, usual), "order_id")
+    # Equal rows share their rank, and only the first of them has it as its number.
+    order = Window.partitionBy("order_id").orderBy(*[c for c in LINE_COLUMNS if c != "order_id"])
+    return (lines.withColumn("_first", F.row_number().over(order) == F.rank().over(order))
+            .where("_first").drop("_first"))
 
 
 def star_lines(items: DataFrame, orders: DataFrame, dishes: DataFrame | None,
@@ -31,9 +46,7 @@ def star_lines(items: DataFrame, orders: DataFrame, dishes: DataFrame | None,
     Lines whose order is missing are left out, and so are lines whose dish is
     missing when ``dishes`` is given.
     """
-    joined = (items.select(*LINE_COLUMNS)
-              .join(orders.select("order_id", *order_columns), "order_id")
-              .dropDuplicates(list(LINE_COLUMNS)))
+    joined = distinct_lines(items).join(orders.select("order_id", *order_columns), "order_id")
     if dishes is not None:
         joined = joined.join(dishes.select("item_id", *dish_columns), "item_id")
     return joined
