@@ -19,6 +19,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroup
 # Jobs on order lines joined to their orders.
 LINE_JOBS = (
     "restaurant_top_items",
+    "serving_restaurants",
 )
 # Joins that pair every row with every row of the other side.
 PAIRING_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
