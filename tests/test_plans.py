@@ -20,6 +20,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroup
 LINE_JOBS = (
     "restaurant_top_items",
     "serving_restaurants",
+    "menu_gaps",
 )
 # Joins that pair every row with every row of the other side.
 PAIRING_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
