@@ -21,6 +21,7 @@ LINE_JOBS = (
     "restaurant_top_items",
     "serving_restaurants",
     "menu_gaps",
+    "monthly_veg_split",
 )
 # Joins that pair every row with every row of the other side.
 PAIRING_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
