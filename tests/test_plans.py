@@ -22,6 +22,7 @@ LINE_JOBS = (
     "serving_restaurants",
     "menu_gaps",
     "monthly_veg_split",
+    "combo_performance",
 )
 # Joins that pair every row with every row of the other side.
 PAIRING_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
