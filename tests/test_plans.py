@@ -23,6 +23,7 @@ LINE_JOBS = (
     "menu_gaps",
     "monthly_veg_split",
     "combo_performance",
+    "restaurant_veg_split",
 )
 # Joins that pair every row with every row of the other side.
 PAIRING_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
