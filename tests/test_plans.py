@@ -24,6 +24,7 @@ LINE_JOBS = (
     "monthly_veg_split",
     "combo_performance",
     "restaurant_veg_split",
+    "restaurant_kpis",
 )
 # Joins that pair every row with every row of the other side.
 PAIRING_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
