@@ -25,6 +25,7 @@ LINE_JOBS = (
     "combo_performance",
     "restaurant_veg_split",
     "restaurant_kpis",
+    "top_items_by_month",
 )
 # Joins that pair every row with every row of the other side.
 PAIRING_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
