@@ -26,6 +26,7 @@ LINE_JOBS = (
     "restaurant_veg_split",
     "restaurant_kpis",
     "top_items_by_month",
+    "top_items_by_weekday",
 )
 # Joins that pair every row with every row of the other side.
 PAIRING_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
