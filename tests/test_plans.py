@@ -27,6 +27,7 @@ LINE_JOBS = (
     "restaurant_kpis",
     "top_items_by_month",
     "top_items_by_weekday",
+    "top_items",
 )
 # Joins that pair every row with every row of the other side.
 PAIRING_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
