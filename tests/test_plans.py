@@ -28,6 +28,7 @@ LINE_JOBS = (
     "top_items_by_month",
     "top_items_by_weekday",
     "top_items",
+    "restaurant_dashboard",
 )
 # Joins that pair every row with every row of the other side.
 PAIRING_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
