@@ -29,6 +29,7 @@ LINE_JOBS = (
     "top_items_by_weekday",
     "top_items",
     "restaurant_dashboard",
+    "fasting_stock_forecast",
 )
 # Joins that pair every row with every row of the other side.
 PAIRING_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
