@@ -12,7 +12,7 @@ from tiffin.llm.chat import format_conversations, read_formatted
 from tiffin.llm.id_files import EliasFano, read_id_files, write_id_files
 from tiffin.llm.mixing import mix_sources, n_words, source_targets
 from tiffin.llm.packing import balanced, pack_documents
-from tiffin.llm.tokens import PlainEncoder, encoder, tokenizer_definition
+from tiffin.llm.tokens import PlainEncoder, WordEncoder, encoder, tokenizer_definition
 
 # Made up: blank runs, blanks at the edges, and text that looks like a special token.
 TEXTS = ["  a  b ", " x", "x ", "\n\n a", "it's  I'M  x", "a ́b", "", None, "\x1c a\x85 b",
@@ -28,6 +28,20 @@ def test_quick_encoders_give_the_same_ids(name):
         assert encoder(definition).encode(texts) == PlainEncoder(definition).encode(texts)
 
 
+def test_latin_words_are_not_normalized_and_split_one_by_one(monkeypatch):
+    definition = tokenizer_definition("word_bpe_49k.json")
+    # Made up: contractions, digits and marks side by side, accents as one or two characters.
+    text = ("IT'S we'Ll ''s 'ßt a1b22c $$x_y--z! naïve ÀÉÎ×÷ µm ª½ Straße's E\u0301tude ÉTÉ'S... "
+            "\u212bngstro\u0308m сло́во's 語1 \x7f~ " + "é" * 90 + " " + "ab1" * 40)
+    plain, seen = PlainEncoder(definition).encode([text, text.lower()]), []
+    words = WordEncoder(definition)
+    encode = PlainEncoder.encode
+    monkeypatch.setattr(PlainEncoder, "encode", lambda self, x: seen.extend(x) or encode(self, x))
+    assert words.encode([text, text.lower()]) == plain
+    assert "語1" in seen
+    assert not [x for x in seen if x.isascii() and x.isprintable() or x in ("naïve", "straße's")]
+
+
 def test_elias_fano_reads_back_anywhere():
     draw = np.random.default_rng(1)
     for count, largest in ((1, 5), (700, 3), (5000, 90_000), (900, 10**9)):

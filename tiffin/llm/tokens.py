@@ -19,6 +19,19 @@ LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _CONTROLS = re.compile(r"[\x1c-\x1f]")
 _BLANKS = re.compile(r"[^\S\x1c-\x1f]+")
 
+# How lower-casing vocabularies split a text, and the same for words of Latin letters,
+# which no other normalization changes.
+_LOWER_CASED = {"type": "Sequence", "normalizers": [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"}]}
+_WORD_PARTS = {"type": "Sequence", "pretokenizers": [
+    {"type": "Split", "pattern": {
+        "Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+     "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
+_LATIN_WORD = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
+_LATIN_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+
 # How byte-level vocabularies split a text: contractions, letters, digits, other marks, blanks.
 _BYTE_LEVEL = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A long run of blanks; before a word, the last one belongs to the word.
@@ -49,10 +62,20 @@ class PlainEncoder:
 
 
 class WordEncoder(PlainEncoder):
-    """For tokenizers that drop blanks: each word is encoded once and then remembered."""
+    """For tokenizers that drop blanks: each word is encoded once and then remembered.
+
+    Where the definition splits words in the known way, only the parts of Latin words
+    go to the tokenizer's model, without normalizing and splitting each of them again.
+    """
 
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
+        parsed = json.loads(definition)
+        self.has_parts = (parsed["normalizer"] == _LOWER_CASED
+                          and parsed["pre_tokenizer"] == _WORD_PARTS)
+        # The model's own spelling of letters that take two bytes.
+        self.spelling = {ord(x): self.tokenizer.pre_tokenizer.pre_tokenize_str(x)[0][0]
+                         for x in map(chr, range(0xdf, 0x100))} if self.has_parts else {}
         normalizer = self.tokenizer.normalizer
         self.any_case = normalizer is not None and normalizer.normalize_str("A") == "a"
         self.known: dict[str, bytes] = {}
@@ -75,13 +98,32 @@ class WordEncoder(PlainEncoder):
             if len(self.known) > REMEMBERED_WORDS:
                 self.known.clear()
             split = [self.words(x or "") for x in texts[k:k + TEXTS_AT_ONCE]]
-            new = list(set().union(*split).difference(self.known))
-            self.known.update(zip(new, super().encode(new), strict=True))
+            new = set().union(*split).difference(self.known)
+            self.learn(new)
             out += [b"".join(map(self.known.__getitem__, x)) for x in split]
             for x in [x for x in new if len(x) > LONGEST_REMEMBERED]:
                 del self.known[x]
         return out
 
+    def learn(self, words: set[str]) -> None:
+        """Remember the ids of new words, and of their parts."""
+        known, tokenize, others = self.known, self.tokenizer.model.tokenize, []
+        for word in words:
+            if not (self.has_parts and _LATIN_WORD.fullmatch(word)):
+                others.append(word)
+                continue
+            ids = []
+            for part in _LATIN_PARTS.findall(word.lower()):
+                own = known.get(part)
+                if own is None:
+                    spelt = part if part.isascii() else part.translate(self.spelling)
+                    own = array("I", [x.id for x in tokenize(spelt)]).tobytes()
+                    if len(part) <= LONGEST_REMEMBERED:
+                        known[part] = own
+                ids.append(own)
+            known[word] = b"".join(ids)
+        known.update(zip(others, super().encode(others), strict=True))
+
 
 class ByteEncoder:
     """For byte-level vocabularies whose ids are in the order of their merges."""
