@@ -9,6 +9,7 @@ import pytest
 
 from pyspark.sql.classic.dataframe import DataFrame
 
+from tiffin.operators import dealing
 from tiffin.plans import jobs
 from tests.conftest import data_root
 
@@ -63,3 +64,40 @@ def test_no_task_keeps_a_table_of_all_its_lines(spark, monkeypatch, name):
     plan = _plan(getattr(jobs, name)(spark, os.path.join(data_root(), "sf0.001")))
     assert "order_item_id" in plan
     assert not [x for x in plan.splitlines() if x.startswith("Keys") and "order_item_id" in x]
+
+
+def _last_stage(df) -> list[str]:
+    """The steps of a plan that run after its last shuffles."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    steps, shuffle = [], None
+    for line in out.getvalue().splitlines():
+        step = line.lstrip(" :+-")
+        depth = len(line) - len(step)
+        if shuffle is not None and depth > shuffle:
+            continue
+        shuffle = depth if step.startswith("Exchange") else None
+        steps.append(step)
+    return steps
+
+
+def test_dashboard_figures_share_one_grouping(spark):
+    # Each sort or grouping of a stage takes memory of the same task.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        steps = _last_stage(jobs.restaurant_dashboard(spark, os.path.join(data_root(), "sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Exchange" in "".join(steps)
+    assert len([x for x in steps if x.startswith("Sort ") or "Aggregate" in x]) <= 3
+
+
+def test_large_tables_are_dealt_by_their_rows(spark, monkeypatch):
+    folder = os.path.join(data_root(), "sf0.001")
+    whole = jobs.restaurant_dashboard(spark, folder).collect()
+    monkeypatch.setattr(dealing, "ROWS_AT_ONCE", 50)
+    orders = spark.range(1000).selectExpr("id % 100 restaurant_id")
+    assert dealing.deal_rows(orders, 1000, "restaurant_id").rdd.getNumPartitions() == 20
+    dealt = jobs.restaurant_dashboard(spark, folder).collect()
+    assert {r.restaurant_id: r for r in dealt} == {r.restaurant_id: r for r in whole}

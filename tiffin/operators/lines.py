@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions import calendar
+from tiffin.operators.dealing import deal_rows
 
-# About so many lines are sorted by one task.
-LINES_AT_ONCE = 250_000
 LINE_COLUMNS = ("order_item_id", "order_id", "item_id", "quantity", "unit_price", "line_total")
 
 
@@ -26,12 +25,7 @@ def distinct_lines(items: DataFrame) -> DataFrame:
     Large tables are dealt into parts by their number of lines, so that a task's
     share doesn't grow with them. Lines are counted for this when called.
     """
-    parts = -(-items.count() // LINES_AT_ONCE)
-    usual = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lines = items.select(*LINE_COLUMNS)
-    # Fewer parts than usual would be shuffled once more by a join.
-    if parts > items.sparkSession.sparkContext.defaultParallelism:
-        lines = lines.repartition(max(parts, usual), "order_id")
+    lines = deal_rows(items.select(*LINE_COLUMNS), items.count(), "order_id")
     # Equal rows share their rank, and only the first of them has it as its number.
     order = Window.partitionBy("order_id").orderBy(*[c for c in LINE_COLUMNS if c != "order_id"])
     return (lines.withColumn("_first", F.row_number().over(order) == F.rank().over(order))

@@ -1,8 +1,8 @@
 """Per-restaurant analytics, computed for every restaurant in one pass.
 
 Facts are first aggregated to (restaurant, customer) or (restaurant, dish)
-grain with map-side partial aggregation, so a restaurant holding a large
-share of orders is collapsed before the shuffle; the small per-restaurant
+grain, so the orders of a restaurant holding a large share of them are spread
+over its customers or collapsed before the shuffle; the small per-restaurant
 results are then joined to the dimension and zero-filled.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions import calendar
 from tiffin.functions.rounding import mean_of, share_pct
+from tiffin.operators.dealing import deal_rows
 from tiffin.operators.ranking import top_k_per_group
 from tiffin.operators.summaries import order_count
 
@@ -35,7 +36,8 @@ def restaurant_kpis(orders: DataFrame, lines: DataFrame, restaurants: DataFrame,
     the share of vegetarian orders.
     """
     orders = _restrict(orders, ids)
-    per_customer = orders.groupBy("restaurant_id", "customer_id").agg(
+    pair = ("restaurant_id", "customer_id")
+    per_customer = deal_rows(orders, orders.count(), *pair).groupBy(*pair).agg(
         F.count(F.lit(1)).alias("_orders"),
         F.sum("item_count").alias("_items"),
         F.sum("rating_given").alias("_rating_sum"),
